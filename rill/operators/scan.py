@@ -56,6 +56,7 @@ class Running:
     carry: Callable[[Column, WindowSpec], Column]
     combine: Callable[[Column, Column], Column]
     exclusive: bool = False
+    framed: bool = True      # False: ``within`` gets the ordered window with no frame
 
 
 def before(agg: Running) -> Running:
@@ -136,6 +137,19 @@ def running_last(expr: str | Column) -> Running:
     )
 
 
+def previous_value(expr: str | Column) -> Running:
+    """Value of the immediately preceding row (null values included); null for the first row."""
+    e = _col(expr)
+    boxed = F.struct(e.alias("v"))
+    return Running(
+        within=lambda w: F.lag(boxed).over(w),
+        summary=lambda order: F.max_by(boxed, order),
+        carry=lambda s, w: F.last(s).over(w),
+        combine=lambda c, v: F.when(v.isNotNull(), v["v"]).otherwise(c["v"]),
+        framed=False,
+    )
+
+
 def running_distinct(expr: str | Column) -> Running:
     """Ascending array of the distinct non-null values so far."""
     e = _col(expr)
@@ -250,7 +264,8 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colum
     out = with_carry
     for name, agg in aggs.items():
         frame = w.rowsBetween(Window.unboundedPreceding, 0 if inclusive and not agg.exclusive else -1)
-        out = out.withColumn(name, agg.combine(F.col(f"_c_{name}"), agg.within(frame)))
+        value = agg.within(frame if agg.framed else w)
+        out = out.withColumn(name, agg.combine(F.col(f"_c_{name}"), value))
     return out.drop(SLICE, *[f"_c_{k}" for k in aggs])
 
 
