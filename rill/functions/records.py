@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rill.functions.text import comma_fields
 
 # A signed ASCII integer with no white space: what a numeric field must look like.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 
 
 def _col(expr: str | Column) -> Column:

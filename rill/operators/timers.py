@@ -138,7 +138,8 @@ def rising_alerts(df: DataFrame, key: str, value: str, time: str, seq: str, afte
             else:
                 break
             i = int(pos.searchsorted(fire_pos, side="right"))
-        return pd.DataFrame({key: [pdf[key].iloc[0]] * len(out), fire_at: out})
+        return pd.DataFrame({key: pd.Series([pdf[key].iloc[0]] * len(out), dtype=object),
+                             fire_at: pd.Series(out, dtype="int64")})
 
     schema = f"{key} string, {fire_at} bigint"
     return prepared.groupBy(key, "_run").applyInPandas(follow, schema=schema)
