@@ -238,3 +238,9 @@ FROM water_readings
 """
 
 READINGS_TABLE_UPSERT_SQL = "SELECT seq, id, ts, vc FROM water_readings"
+
+MAP_WITH_RESOURCE_SQL = SQUARE_LEVELS_SQL
+
+ROLLING_REDUCE_SQL = ROLLING_MAX_LEVEL_SQL
+
+CUSTOM_WRITER_DELIVERY_SQL = SENSOR_SUM_KV_LIST_SQL
