@@ -232,9 +232,11 @@ def attach_carry(slicing: Slicing, summaries: dict[str, Column],
     """
     df, keys = slicing.df, slicing.keys
     if not slicing.sliced:
+        # No earlier slices: a typed null carry (types come from analysis only).
+        types = df.agg(*[e.alias(f"_s_{k}") for k, e in summaries.items()]).schema
         out = df
         for name in summaries:
-            out = out.withColumn(f"_c_{name}", F.lit(None))
+            out = out.withColumn(f"_c_{name}", F.lit(None).cast(types[f"_s_{name}"].dataType))
         return out
     summary = df.groupBy(*keys, SLICE).agg(*[e.alias(f"_s_{k}") for k, e in summaries.items()])
     cw = (Window.partitionBy(*keys) if keys else Window).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
