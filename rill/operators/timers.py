@@ -19,11 +19,17 @@ over the union of records and timer times, so nothing is sorted in one task.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rill.operators.scan import ordered_scan, running_count, running_last, running_min
+from rill.session import materialize, ship_package
+
+# Runs of one key handled by one pandas call: whole runs are independent, so
+# any grouping works; this bounds both call overhead and group size.
+RUNS_PER_GROUP = 4096
 
 
 def due_positions(records: DataFrame, timers: DataFrame, time: str, seq: str, fire_at: str,
@@ -77,7 +83,7 @@ def event_timer_firings(df: DataFrame, key: str, time: str, seq: str, after: int
                                slice_rows=slice_rows)
         cancels = targets.where(F.col("_cancel") & F.col("_target").isNotNull()).select(
             key, F.col("_target").alias(fire_at), F.col(seq).alias("_pos"), F.lit(False).alias("_set"))
-        events = sets.unionByName(cancels)
+        events = materialize(sets.unionByName(cancels))
     due = due_positions(df, events, time, seq, fire_at, delay, slice_rows)
     with_due = events.join(due, fire_at, "left")
     if cancel is not None:
@@ -104,42 +110,54 @@ def rising_alerts(df: DataFrame, key: str, value: str, time: str, seq: str, afte
 
     Every non-rising row restarts the timer, so the rows between two non-rising
     rows (a "run") are independent of each other.  Runs are found with ordered
-    scans; inside a run the short fresh/fire chain is followed per run with
-    ``applyInPandas``, where each step is a binary search.
+    scans; inside a run the short fresh/fire chain is followed with
+    ``applyInPandas`` over groups of whole runs, each step a binary search.
     """
     vals = df.where(F.col(value).isNotNull()).select(key, value, time, seq)
-    prev = ordered_scan(vals, [key], [seq], {"_prev": running_last(F.col(value))}, inclusive=False,
-                        slice_rows=slice_rows)
+    prev = materialize(ordered_scan(vals, [key], [seq], {"_prev": running_last(F.col(value))},
+                                    inclusive=False, slice_rows=slice_rows))
     starts = prev.withColumn("_drop", F.col("_prev").isNull() | (F.col(value) <= F.col("_prev")))
-    runs = ordered_scan(starts, [key], [seq], {"_run": running_count(F.col("_drop"))}, slice_rows=slice_rows)
+    runs = materialize(ordered_scan(starts, [key], [seq], {"_run": running_count(F.col("_drop"))},
+                                    slice_rows=slice_rows))
     next_start = ordered_scan(
         runs.withColumn("_neg", -F.col(seq)), [key], ["_neg"],
         {"_next": running_min(F.when(F.col("_drop"), F.col(seq)))}, inclusive=False, slice_rows=slice_rows)
-    timers = next_start.withColumn(fire_at, F.col(time) + F.lit(after))
+    timers = materialize(next_start.withColumn(fire_at, F.col(time) + F.lit(after)))
     due = due_positions(df, timers, time, seq, fire_at, delay, slice_rows)
     prepared = timers.join(due, fire_at, "left").select(
-        key, "_run", F.col(seq).alias("_pos"), fire_at, "_due", F.col("_next").alias("_end"))
+        key, "_run", F.col(seq).alias("_pos"), fire_at, "_due", F.col("_next").alias("_end"),
+        F.floor(F.col("_run") / F.lit(RUNS_PER_GROUP)).alias("_bucket"))
 
     def follow(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_pos")
+        pdf = pdf.sort_values(["_run", "_pos"])
+        runs = pdf["_run"].to_numpy()
         pos = pdf["_pos"].to_numpy()
-        end = pdf["_end"].iloc[0]
+        due = pdf["_due"].to_numpy(dtype="float64")
+        end = pdf["_end"].to_numpy(dtype="float64")
+        fire = pdf[fire_at].to_numpy()
+        bounds = np.flatnonzero(np.diff(runs)) + 1
+        starts = np.concatenate(([0], bounds))
+        stops = np.concatenate((bounds, [len(runs)]))
         out = []
-        i = 0
-        while i < len(pos):
-            due_i = pdf["_due"].iloc[i]
-            fire_pos = None if pd.isna(due_i) else max(pos[i], int(due_i))
-            if pd.isna(end):
-                out.append(pdf[fire_at].iloc[i])
-                if fire_pos is None:
+        for lo, hi in zip(starts, stops):
+            run_pos = pos[lo:hi]
+            run_end = end[lo]
+            i = 0
+            while i < hi - lo:
+                due_i = due[lo + i]
+                fire_pos = None if np.isnan(due_i) else max(run_pos[i], due_i)
+                if np.isnan(run_end):
+                    out.append(fire[lo + i])
+                    if fire_pos is None:
+                        break
+                elif fire_pos is not None and fire_pos < run_end:
+                    out.append(fire[lo + i])
+                else:
                     break
-            elif fire_pos is not None and fire_pos < end:
-                out.append(pdf[fire_at].iloc[i])
-            else:
-                break
-            i = int(pos.searchsorted(fire_pos, side="right"))
+                i = int(np.searchsorted(run_pos, fire_pos, side="right"))
         return pd.DataFrame({key: pd.Series([pdf[key].iloc[0]] * len(out), dtype=object),
                              fire_at: pd.Series(out, dtype="int64")})
 
     schema = f"{key} string, {fire_at} bigint"
-    return prepared.groupBy(key, "_run").applyInPandas(follow, schema=schema)
+    ship_package(df.sparkSession)
+    return prepared.groupBy(key, "_bucket").applyInPandas(follow, schema=schema)

@@ -11,6 +11,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rill.session import ship_package
+
 
 def map_rows(df: DataFrame, exprs: Sequence[Column]) -> DataFrame:
     """One output row per input row, computed by column expressions."""
@@ -34,6 +36,7 @@ def map_with_resource(df: DataFrame, open_resource: Callable[[], object],
         finally:
             close_resource(resource)
 
+    ship_package(df.sparkSession)
     return df.mapInPandas(run, schema=schema)
 
 

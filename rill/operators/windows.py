@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rill.operators.lateness import classify_rows
 from rill.operators.scan import before, ordered_scan, running_max
+from rill.session import materialize
 
 
 def _col(expr: str | Column) -> Column:
@@ -73,7 +74,7 @@ def sessions(df: DataFrame, keys: Sequence[str], time_us: Column, gap_us: Column
     base = df.select(*keys, time_us.alias("_t"), (time_us + gap_us).alias("_e"), F.col(tie).alias("_tie"))
     ends = ordered_scan(base, keys, ["_t", "_tie"], {"_prev_end": before(running_max("_e"))},
                         slice_rows=slice_rows)
-    starts = ends.withColumn(
+    starts = materialize(ends).withColumn(
         "_s", F.when(F.col("_prev_end").isNull() | (F.col("_t") > F.col("_prev_end")), F.col("_t")))
     tagged = ordered_scan(starts, keys, ["_t", "_tie"], {"_start": running_max("_s")},
                           slice_rows=slice_rows)

@@ -75,3 +75,41 @@ def _count():
 
 
 _counter = _count()
+
+
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per application).
+
+    Operators that run Python code on executors call this, so the functions
+    they send can be unpickled there even when the package is not installed
+    on the cluster nodes.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _shipped:
+        return
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="rill-pkg-"), "rill.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(target)
+    _shipped.add(app)
+
+
+def materialize(df):
+    """Cut the lineage of an intermediate result with a reliable checkpoint.
+
+    Used between chained ordered scans, whose plans would otherwise repeat
+    every earlier scan.  Data goes to the shared checkpoint folder, so a lost
+    executor does not lose it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

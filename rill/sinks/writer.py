@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from rill.session import ship_package
+
 REPORT_SCHEMA = "partition int, attempt int, rows bigint, batches bigint"
 
 
@@ -76,6 +78,7 @@ def deliver(df: DataFrame, writer_factory: Callable[[], PartitionWriter], max_ro
             writer.close(error)
         yield pd.DataFrame({"partition": [partition], "attempt": [attempt], "rows": [rows], "batches": [sent]})
 
+    ship_package(df.sparkSession)
     return df.mapInPandas(run, schema=REPORT_SCHEMA)
 
 
