@@ -31,7 +31,7 @@ SLICE = "_rill_slice"
 # Bounds on slicing.  A slice holds between MIN_SLICE_ROWS and MAX_SLICE_ROWS
 # rows; the whole scan never has more than MAX_SLICES slices, which bounds the
 # broadcast carry table.
-MIN_SLICE_ROWS = 10_000
+MIN_SLICE_ROWS = 100_000
 MAX_SLICE_ROWS = 2_000_000
 MAX_SLICES = 200_000
 
@@ -170,15 +170,14 @@ class Slicing:
     sliced: bool          # False when no key (or the whole scan) needed cutting
 
 
-def _slice_target(n: Column, parallelism: int, slice_rows: int | None) -> Column:
-    """Rows per slice, from the row count ``n`` (a scalar subquery)."""
+def _slice_target(n: int, parallelism: int, slice_rows: int | None) -> int:
+    """Rows per slice for a scan over ``n`` rows."""
     if slice_rows:
-        target = F.lit(slice_rows).cast("long")
+        target = slice_rows
     else:
-        target = F.least(F.lit(MAX_SLICE_ROWS),
-                         F.greatest(F.lit(MIN_SLICE_ROWS), F.ceil(n / F.lit(max(1, 2 * parallelism)))))
+        target = min(MAX_SLICE_ROWS, max(MIN_SLICE_ROWS, math.ceil(n / max(1, 2 * parallelism))))
     # Never more than MAX_SLICES slices in total: this bounds the carry table.
-    return F.greatest(target, F.ceil(n / F.lit(MAX_SLICES)), F.lit(1)).cast("long")
+    return max(target, math.ceil(n / MAX_SLICES), 1)
 
 
 def _position(x: Column, lo: Column, hi: Column, slices: Column) -> Column:
@@ -197,26 +196,28 @@ def assign_slices(df: DataFrame, keys: Sequence[str], slice_by: str | Column,
     their own ``slice_by`` values; all other keys get slice 0.  Without keys the
     whole data set is cut.  Slice numbers rise with ``slice_by`` within a key.
 
-    Everything stays lazy: the row count and range enter the plan as one scalar
-    subquery, and hot keys as a broadcast aggregate, so chained scans form one
-    plan in which Spark can reuse shuffles instead of re-running earlier scans.
+    One small job reads the row count and range first.  When no key can be
+    larger than a slice, nothing is cut and the scan is a plain window.
+    Callers chaining scans stage intermediate results (``materialize``), so
+    this job never re-runs earlier scans.
     """
     keys = list(keys)
     x = _col(slice_by)
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    stats = df.agg(F.struct(F.count(F.lit(1)).alias("n"), F.min(x).alias("lo"),
-                            F.max(x).alias("hi")).alias("s")).scalar()
-    target = _slice_target(stats["n"], parallelism, slice_rows)
+    stats = df.agg(F.count(F.lit(1)).alias("n"), F.min(x).alias("lo"), F.max(x).alias("hi")).first()
+    n = int(stats["n"] or 0)
+    target = _slice_target(n, df.sparkSession.sparkContext.defaultParallelism, slice_rows)
+    if n <= target or stats["lo"] is None:
+        return Slicing(df.withColumn(SLICE, F.lit(0).cast("long")), keys, False)
     if not keys:
-        slices = F.greatest(F.lit(1), F.ceil(stats["n"] / target)).cast("long")
-        pos = F.coalesce(_position(x, stats["lo"], stats["hi"], slices), F.lit(0).cast("long"))
+        slices = math.ceil(n / target)
+        pos = _position(x, F.lit(stats["lo"]), F.lit(stats["hi"]), F.lit(slices))
         return Slicing(df.withColumn(SLICE, pos), keys, True)
     # Hot keys: at most n / target of them, which MAX_SLICES bounds, so the
     # broadcast side has a fixed size limit.
     hot = (df.groupBy(*keys)
            .agg(F.count(F.lit(1)).alias("_rill_n"), F.min(x).alias("_rill_lo"), F.max(x).alias("_rill_hi"))
            .where(F.col("_rill_n") > target)
-           .withColumn("_rill_k", F.ceil(F.col("_rill_n") / target).cast("long")))
+           .withColumn("_rill_k", F.ceil(F.col("_rill_n") / F.lit(target)).cast("long")))
     joined = df.join(F.broadcast(hot), keys, "left")
     pos = F.when(F.col("_rill_k").isNull(), F.lit(0).cast("long")).otherwise(
         _position(x, F.col("_rill_lo"), F.col("_rill_hi"), F.col("_rill_k")))

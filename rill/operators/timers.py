@@ -119,29 +119,32 @@ def rising_alerts(df: DataFrame, key: str, value: str, time: str, seq: str, afte
     starts = prev.withColumn("_drop", F.col("_prev").isNull() | (F.col(value) <= F.col("_prev")))
     runs = materialize(ordered_scan(starts, [key], [seq], {"_run": running_count(F.col("_drop"))},
                                     slice_rows=slice_rows))
-    next_start = ordered_scan(
-        runs.withColumn("_neg", -F.col(seq)), [key], ["_neg"],
-        {"_next": running_min(F.when(F.col("_drop"), F.col(seq)))}, inclusive=False, slice_rows=slice_rows)
-    timers = materialize(next_start.withColumn(fire_at, F.col(time) + F.lit(after)))
+
+    timers = runs.withColumn(fire_at, F.col(time) + F.lit(after))
     due = due_positions(df, timers, time, seq, fire_at, delay, slice_rows)
+    bucket = F.floor(F.col("_run") / F.lit(RUNS_PER_GROUP)).cast("long")
     prepared = timers.join(due, fire_at, "left").select(
-        key, "_run", F.col(seq).alias("_pos"), fire_at, "_due", F.col("_next").alias("_end"),
-        F.floor(F.col("_run") / F.lit(RUNS_PER_GROUP)).alias("_bucket"))
+        key, "_run", F.col(seq).alias("_pos"), fire_at, "_due", bucket.alias("_bucket"))
+    # A run ends where the next one starts.  Inside a group of runs that is
+    # local; the last run of a group ends at the first row of the next group.
+    group_starts = prepared.groupBy(key, "_bucket").agg(F.min("_pos").alias("_next_group"))
+    following = group_starts.select(key, (F.col("_bucket") - 1).alias("_bucket"), "_next_group")
+    prepared = prepared.join(following, [key, "_bucket"], "left")
 
     def follow(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["_run", "_pos"])
         runs = pdf["_run"].to_numpy()
         pos = pdf["_pos"].to_numpy()
         due = pdf["_due"].to_numpy(dtype="float64")
-        end = pdf["_end"].to_numpy(dtype="float64")
         fire = pdf[fire_at].to_numpy()
         bounds = np.flatnonzero(np.diff(runs)) + 1
         starts = np.concatenate(([0], bounds))
         stops = np.concatenate((bounds, [len(runs)]))
+        next_group = pdf["_next_group"].astype("float64").iloc[0]
+        ends = np.concatenate((pos[bounds].astype("float64"), [next_group]))
         out = []
-        for lo, hi in zip(starts, stops):
+        for lo, hi, run_end in zip(starts, stops, ends):
             run_pos = pos[lo:hi]
-            run_end = end[lo]
             i = 0
             while i < hi - lo:
                 due_i = due[lo + i]

@@ -105,11 +105,14 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def materialize(df):
-    """Cut the lineage of an intermediate result with a reliable checkpoint.
+    """Cut the lineage of an intermediate result by writing it as a Parquet table.
 
     Used between chained ordered scans, whose plans would otherwise repeat
-    every earlier scan.  Data goes to the shared checkpoint folder, so a lost
-    executor does not lose it.
+    every earlier scan.  The table goes to a fresh folder under the shared
+    checkpoint root, so a lost executor does not lose it, and reading it back
+    keeps column pruning and filter pushdown.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, "stage")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

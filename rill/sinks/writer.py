@@ -34,10 +34,6 @@ class PartitionWriter(Protocol):
     def close(self, error: BaseException | None) -> None: ...
 
 
-def _size(record: dict) -> int:
-    return len(json.dumps(record, default=str))
-
-
 def deliver(df: DataFrame, writer_factory: Callable[[], PartitionWriter], max_rows: int = 1000,
             max_bytes: int = 10 * 1024 * 1024, max_seconds: float = 1.0) -> DataFrame:
     """Send every row of ``df`` through writers made by ``writer_factory``.
@@ -58,9 +54,13 @@ def deliver(df: DataFrame, writer_factory: Callable[[], PartitionWriter], max_ro
         started = time.monotonic()
         try:
             for batch in batches:
+                if batch.empty:
+                    continue
+                # Bytes per row estimated once per Arrow batch, not per record.
+                row_bytes = max(1, int(batch.memory_usage(deep=True, index=False).sum() // len(batch)))
                 for record in batch.to_dict(orient="records"):
                     pending.append(record)
-                    size += _size(record)
+                    size += row_bytes
                     if (len(pending) >= max_rows or size >= max_bytes
                             or time.monotonic() - started >= max_seconds):
                         writer.send(pending)
