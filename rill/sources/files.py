@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Record layouts of the comma-separated logs, in file column order.
 ORDER_LOG_SCHEMA = "order_id bigint, event_type string, tx_id string, event_time bigint"
@@ -24,9 +25,12 @@ def read_lines(spark: SparkSession, path: str, streaming: bool = False,
 
 
 def read_records(spark: SparkSession, path: str, schema: str, streaming: bool = False) -> DataFrame:
-    """Headerless comma-separated records with a fixed schema; malformed fields
-    become null rather than failing the job.  Empty fields stay empty strings."""
-    reader = spark.readStream if streaming else spark.read
-    # No text stands for null, so an empty field stays an empty string.
-    return (reader.schema(schema).option("header", "false").option("mode", "PERMISSIVE")
-            .option("nullValue", "\u0000").option("emptyValue", "").csv(path))
+    """Headerless comma-separated records with a fixed schema.
+
+    Lines are split at every comma, so an empty field stays an empty string
+    (CSV readers turn it into null); a field that does not convert becomes null.
+    """
+    fields = spark.createDataFrame([], schema).schema.fields
+    lines = read_lines(spark, path, streaming)
+    parts = F.split(F.col("value"), ",", -1)
+    return lines.select(*[F.get(parts, i).try_cast(f.dataType).alias(f.name) for i, f in enumerate(fields)])
