@@ -95,3 +95,68 @@ def test_read_records_keeps_empty_ids(spark, tmp_path):
     assert orders.where("tx_id = ''").count() == 1
     from rill.operators.joins import reconcile
     assert [tuple(r) for r in reconcile(orders, receipts).collect()] == [(1, "tx1", 160, 162, "wallet")]
+
+
+def test_keyed_level_streams_match_batch(spark, data_root):
+    from rill.plans import sensors
+    base = f"{data_root}/sf0.001"
+    readings, folder = _stage(spark, base, "water_readings", "seq", 3)
+    cases = {"consecutive_high": sensors.consecutive_high_alerts, "average": sensors.running_level_average,
+             "distinct": sensors.running_distinct_levels, "top3": sensors.running_top3_levels}
+    for kind, batch_job in cases.items():
+        stream = jobs.keyed_levels_stream(jobs.replay(spark, folder, readings.schema), kind)
+        got = _memory(stream, f"levels_{kind}", spark, "append")
+        assert rows_of(got.collect()) == rows_of(batch_job(spark, base).collect()), kind
+
+
+def _replay_rows(spark, rows, name):
+    df = spark.createDataFrame([(i + 1, "s", ts, vc) for i, (ts, vc) in enumerate(rows)],
+                               "seq long, id string, ts long, vc int")
+    folder = scratch_path(spark, name)
+    df.coalesce(1).write.mode("overwrite").parquet(folder)
+    return jobs.replay(spark, folder, df.schema)
+
+
+def test_timer_streams_on_small_cases(spark):
+    cancel = jobs.timer_alerts_stream(
+        _replay_rows(spark, [(1000, 30), (2000, 30), (3000, 10), (20000, 15)], "t-cancel"), "cancel")
+    assert [r.fire_ts for r in _memory(cancel, "t_cancel", spark, "append").collect()] == [6000]
+    rising = jobs.timer_alerts_stream(_replay_rows(spark, [(1000, 10), (2000, 20), (9001, 40)], "t-rise"), "rising")
+    assert [r.fire_ts for r in _memory(rising, "t_rise", spark, "append").collect()] == [6000]
+    every = jobs.timer_alerts_stream(_replay_rows(spark, [(1000, 1), (1000, 1), (2000, 1), (30000, 1)], "t-all"),
+                                     "all")
+    assert sorted(r.fire_ts for r in _memory(every, "t_all", spark, "append").collect()) == [6000, 7000]
+
+
+def test_delayed_alerts_fire_on_the_wall_clock(spark):
+    import time
+    stream = jobs.delayed_alerts_stream(_replay_rows(spark, [(1, 30), (2, 5)], "t-delay"), after_ms=200)
+    q = (stream.writeStream.format("memory").queryName("t_delay").outputMode("append")
+         .trigger(processingTime="200 milliseconds")
+         .option("checkpointLocation", scratch_path(spark, "t-delay-ckpt")).start())
+    try:
+        deadline = time.time() + 60
+        while time.time() < deadline and spark.table("t_delay").count() == 0:
+            time.sleep(0.5)
+    finally:
+        q.stop()
+    assert [r.id for r in spark.table("t_delay").collect()] == ["s"]
+
+
+def _one_file_per_row(spark, rows, name):
+    folder = scratch_path(spark, name)
+    schema = "seq long, id string, ts long, vc int"
+    for i, (ts, vc) in enumerate(rows):
+        spark.createDataFrame([(i + 1, "k", ts, vc)], schema).coalesce(1).write.mode("append").parquet(folder)
+    return jobs.replay(spark, folder, spark.createDataFrame([], schema).schema)
+
+
+def test_event_time_windows_and_late_rows_stream(spark):
+    times = [1000, 4000, 8000, 2000, 11000, 3000, 100_000]   # the last row closes every window
+    lists = jobs.event_time_window_lists_stream(_one_file_per_row(spark, [(t, 1) for t in times], "w-lists"))
+    got = sorted(r.seqs for r in _memory(lists, "w_lists", spark, "append").collect())
+    # Spark drops late rows by the previous batch's watermark, so reading 4
+    # (time 2000) still joins [0, 5000) here; reading 6 (time 3000) is dropped.
+    assert got[:3] == [[1, 2, 4], [3], [5]]
+    late = jobs.late_rows_stream(_one_file_per_row(spark, [(t, 1) for t in times], "w-late"))
+    assert sorted(r.ts for r in _memory(late, "w_late", spark, "append").collect()) == [2000, 3000]
