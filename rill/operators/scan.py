@@ -32,6 +32,8 @@ SLICE = "_rill_slice"
 # rows; the whole scan never has more than MAX_SLICES slices, which bounds the
 # broadcast carry table.
 MIN_SLICE_ROWS = 100_000
+# A key-less scan is cut even when small, so that it uses every core.
+MIN_GLOBAL_SLICE_ROWS = 10_000
 MAX_SLICE_ROWS = 2_000_000
 MAX_SLICES = 200_000
 
@@ -170,12 +172,13 @@ class Slicing:
     sliced: bool          # False when no key (or the whole scan) needed cutting
 
 
-def _slice_target(n: int, parallelism: int, slice_rows: int | None) -> int:
+def _slice_target(n: int, parallelism: int, slice_rows: int | None, keyed: bool = True) -> int:
     """Rows per slice for a scan over ``n`` rows."""
     if slice_rows:
         target = slice_rows
     else:
-        target = min(MAX_SLICE_ROWS, max(MIN_SLICE_ROWS, math.ceil(n / max(1, 2 * parallelism))))
+        floor = MIN_SLICE_ROWS if keyed else MIN_GLOBAL_SLICE_ROWS
+        target = min(MAX_SLICE_ROWS, max(floor, math.ceil(n / max(1, 2 * parallelism))))
     # Never more than MAX_SLICES slices in total: this bounds the carry table.
     return max(target, math.ceil(n / MAX_SLICES), 1)
 
@@ -205,7 +208,7 @@ def assign_slices(df: DataFrame, keys: Sequence[str], slice_by: str | Column,
     x = _col(slice_by)
     stats = df.agg(F.count(F.lit(1)).alias("n"), F.min(x).alias("lo"), F.max(x).alias("hi")).first()
     n = int(stats["n"] or 0)
-    target = _slice_target(n, df.sparkSession.sparkContext.defaultParallelism, slice_rows)
+    target = _slice_target(n, df.sparkSession.sparkContext.defaultParallelism, slice_rows, bool(keys))
     if n <= target or stats["lo"] is None:
         return Slicing(df.withColumn(SLICE, F.lit(0).cast("long")), keys, False)
     if not keys:
