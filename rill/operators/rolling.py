@@ -162,3 +162,66 @@ def count_windows_sliding(df: DataFrame, key: str, seq: str, size: int, slide: i
     fired = groups.where(F.col("_last") == F.col("_fire"))
     return fired.select(key, F.element_at(F.col("_rows"), -1)["_o"].alias(f"fire_{seq}"),
                         *[F.col("_rows")[f].alias(f"{f}s") for f in fields])
+
+
+def rolling_reduce_with(df: DataFrame, key: str, seq: str, fields: Sequence[str], fn, schema: str,
+                        slice_rows: int | None = None) -> DataFrame:
+    """Rolling reduction per key with a user-supplied reducer ``fn(acc, row) -> acc``.
+
+    ``acc`` and ``row`` are dicts of ``fields``; the first row of a key passes
+    unchanged.  ``fn`` must be associative, which lets a hot key be reduced in
+    slices: each slice is folded on its own (pandas, one call per slice), the
+    slices' final values are folded into a carry per key, and the carry is
+    applied to the rows of later slices.  ``schema`` is the DDL of the output:
+    ``key``, ``seq`` and ``fields``.
+    """
+    import pandas as pd
+
+    from rill.session import ship_package
+
+    slicing = assign_slices(df.select(key, seq, *fields), [key], seq, slice_rows)
+    sliced = slicing.df
+
+    def fold_slice(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(seq)
+        acc, out = None, []
+        for rec in pdf[list(fields)].to_dict(orient="records"):
+            acc = rec if acc is None else fn(acc, rec)
+            out.append(acc)
+        res = pd.DataFrame(out, columns=list(fields))
+        res.insert(0, seq, pdf[seq].to_numpy())
+        res.insert(0, key, pdf[key].to_numpy())
+        res[SLICE] = pdf[SLICE].to_numpy()
+        return res
+
+    local_schema = f"{schema}, {SLICE} long"
+    ship_package(df.sparkSession)
+    local = sliced.groupBy(key, SLICE).applyInPandas(fold_slice, local_schema)
+    if not slicing.sliced:
+        return local.drop(SLICE)
+    last = local.groupBy(key, SLICE).agg(F.max_by(F.struct(*fields), F.col(seq)).alias("_last"))
+    ends = last.select(key, SLICE, *[F.col(f"_last.{f}").alias(f) for f in fields])
+
+    def carry_of(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(SLICE)
+        acc, rows = None, []
+        for slice_no, rec in zip(pdf[SLICE], pdf[list(fields)].to_dict(orient="records")):
+            if acc is not None:
+                rows.append({key: pdf[key].iloc[0], SLICE: slice_no, **acc})
+            acc = rec if acc is None else fn(acc, rec)
+        return pd.DataFrame(rows, columns=[key, SLICE, *fields])
+
+    carries = ends.groupBy(key).applyInPandas(carry_of, f"{key} string, {SLICE} long, " + schema.split(",", 2)[2])
+    carried = carries.select(key, SLICE, F.struct(*fields).alias("_carry"))
+    joined = local.join(F.broadcast(carried), [key, SLICE], "left")
+
+    def apply_carry(pdf: pd.DataFrame) -> pd.DataFrame:
+        out = pdf[[key, seq, *fields]].copy()
+        for i, c in enumerate(pdf["_carry"]):
+            if c is not None and not (isinstance(c, float) and pd.isna(c)):
+                acc = fn(dict(c), {f: pdf[f].iloc[i] for f in fields})
+                for f in fields:
+                    out.at[out.index[i], f] = acc[f]
+        return out
+
+    return joined.groupBy(key, SLICE).applyInPandas(apply_carry, schema)

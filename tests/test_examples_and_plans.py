@@ -94,3 +94,16 @@ def test_filters_and_columns_reach_the_scan(spark, data_root):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(behavior), EqualTo(behavior,pv)]" in plan
     assert "ReadSchema: struct<behavior:string>" in plan
+
+
+@pytest.mark.parametrize("slice_rows", [None, 50])
+def test_user_reducer_matches_builtin_form(spark, data_root, slice_rows):
+    def _keep_first_ts_max_vc(acc, row):
+        return {"ts": acc["ts"], "vc": max(acc["vc"], row["vc"])}
+
+    base = f"{data_root}/sf0.001"
+    r = spark.read.parquet(f"{base}/water_readings.parquet").where("vc IS NOT NULL").select("seq", "id", "ts", "vc")
+    got = rolling.rolling_reduce_with(r, "id", "seq", ["ts", "vc"], _keep_first_ts_max_vc,
+                                      "id string, seq long, ts long, vc int", slice_rows=slice_rows)
+    expected = rolling.rolling_with_first(r, "id", "vc", "seq", "max").select("id", "seq", "ts", "vc")
+    assert sorted(tuple(x) for x in got.collect()) == sorted(tuple(x) for x in expected.collect())
