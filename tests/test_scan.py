@@ -74,3 +74,22 @@ def test_results_do_not_depend_on_partitioning(spark, base):
     one = rolling.keyed_running_sum(r.repartition(1), "id", "vc", "seq", "t", slice_rows=37)
     many = rolling.keyed_running_sum(r.repartition(13, "ts"), "id", "vc", "seq", "t", slice_rows=37)
     assert rows_of(one.collect()) == rows_of(many.collect())
+
+
+def test_a_key_with_a_third_of_the_rows_is_cut(spark):
+    from pyspark.sql import Window
+
+    from rill.operators.scan import SLICE, assign_slices
+    # 3,000 rows: key "hot" holds 1,000 of them, the rest spread over 200 keys.
+    rows = [(i, "hot" if i % 3 == 0 else f"k{i % 200}", i % 17) for i in range(3000)]
+    df = spark.createDataFrame(rows, "seq long, id string, vc int")
+    slicing = assign_slices(df, ["id"], "seq", slice_rows=100)
+    per_key = {r.id: r.n for r in slicing.df.groupBy("id").agg(F.countDistinct(SLICE).alias("n")).collect()}
+    assert per_key["hot"] >= 8 and max(n for k, n in per_key.items() if k != "hot") == 1
+    largest = slicing.df.groupBy("id", SLICE).count().agg(F.max("count")).first()[0]
+    assert largest <= 200
+    got = rolling.keyed_running_sum(df, "id", "vc", "seq", "total", slice_rows=100)
+    w = Window.partitionBy("id").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    expected = df.withColumn("total", F.sum("vc").over(w))
+    cols = ["seq", "id", "vc", "total"]
+    assert rows_of(got.select(cols).collect()) == rows_of(expected.select(cols).collect())
