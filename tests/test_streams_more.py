@@ -160,3 +160,12 @@ def test_event_time_windows_and_late_rows_stream(spark):
     assert got[:3] == [[1, 2, 4], [3], [5]]
     late = jobs.late_rows_stream(_one_file_per_row(spark, [(t, 1) for t in times], "w-late"))
     assert sorted(r.ts for r in _memory(late, "w_late", spark, "append").collect()) == [2000, 3000]
+
+
+def test_allowed_lateness_stream(spark):
+    day = 1_777_852_800_000   # 2026-05-04 00:00 UTC, a multiple of the 5 s window
+    times = [1000, 4000, 8000, 2000, 11000, 3000, 100_000]   # the last row closes every window
+    out = jobs.allowed_lateness_stream(_one_file_per_row(spark, [(day + t, 1) for t in times], "w-lateness"))
+    got = sorted((round(r.window_start.timestamp() * 1000) - day, r.firing, r.seqs)
+                 for r in _memory(out, "w_lateness", spark, "append").collect())
+    assert got[:4] == [(0, 0, [1, 2]), (0, 1, [1, 2, 4]), (5000, 0, [3]), (10000, 0, [5])]
