@@ -191,13 +191,46 @@ def _position(x: Column, lo: Column, hi: Column, slices: Column) -> Column:
     return F.least(F.greatest(raw, F.lit(0)), slices - 1).cast("long")
 
 
+# Each cut key (or key-less scan) is first split at QUANTILES - 1 approximate
+# quantiles of the order column, so clustered order values still give slices of
+# similar size; buckets are then merged or cut further to the slice count.
+QUANTILES = 16
+_PROBS = [i / QUANTILES for i in range(1, QUANTILES)]
+
+
+def _bucket(x: Column, bounds: Column) -> Column:
+    """Number of cut points <= x, for ``bounds`` = [lo, cut_1 .. cut_Q-1, hi].
+
+    A balanced tree of comparisons (depth log2 Q) that stays in generated code.
+    """
+    def node(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi + 1) // 2
+        return F.when(x >= F.element_at(bounds, mid + 1), node(mid, hi)).otherwise(node(lo, mid - 1))
+    return node(0, QUANTILES - 1)
+
+
+def _quantile_position(x: Column, bounds: Column, slices: Column) -> Column:
+    """Slice of x when its key is cut into ``slices`` parts: quantile buckets are
+    merged (fewer slices than buckets) or each cut into equal-width parts."""
+    b = _bucket(x, bounds)
+    per_bucket = F.ceil(slices / F.lit(QUANTILES)).cast("long")
+    merged = F.floor(b * F.least(slices, F.lit(QUANTILES)) / F.lit(QUANTILES)).cast("long")
+    lower = F.element_at(bounds, b + 1)
+    upper = F.element_at(bounds, b + 2)
+    return merged * per_bucket + _position(x, lower, upper, per_bucket)
+
+
 def assign_slices(df: DataFrame, keys: Sequence[str], slice_by: str | Column,
                   slice_rows: int | None = None) -> Slicing:
     """Number consecutive ranges of ``slice_by`` within each hot key.
 
-    Keys with more than the target slice size are cut into equal-width ranges of
-    their own ``slice_by`` values; all other keys get slice 0.  Without keys the
-    whole data set is cut.  Slice numbers rise with ``slice_by`` within a key.
+    Keys with more than the target slice size are cut into ranges of their own
+    ``slice_by`` values at approximate quantiles, so each slice holds about the
+    target number of rows even when the values cluster; all other keys get
+    slice 0.  Without keys the whole data set is cut.  Slice numbers rise with
+    ``slice_by`` within a key.
 
     One small job reads the row count and range first.  When no key can be
     larger than a slice, nothing is cut and the scan is a plain window.
@@ -212,19 +245,25 @@ def assign_slices(df: DataFrame, keys: Sequence[str], slice_by: str | Column,
     if n <= target or stats["lo"] is None:
         return Slicing(df.withColumn(SLICE, F.lit(0).cast("long")), keys, False)
     if not keys:
-        slices = math.ceil(n / target)
-        pos = _position(x, F.lit(stats["lo"]), F.lit(stats["hi"]), F.lit(slices))
+        cuts = df.agg(F.percentile_approx(x, _PROBS, 1000)).first()[0]
+        bounds = F.array(*[F.lit(v) for v in [stats["lo"], *cuts, stats["hi"]]])
+        pos = _quantile_position(x, bounds, F.lit(math.ceil(n / target)).cast("long"))
         return Slicing(df.withColumn(SLICE, pos), keys, True)
     # Hot keys: at most n / target of them, which MAX_SLICES bounds, so the
-    # broadcast side has a fixed size limit.
-    hot = (df.groupBy(*keys)
-           .agg(F.count(F.lit(1)).alias("_rill_n"), F.min(x).alias("_rill_lo"), F.max(x).alias("_rill_hi"))
-           .where(F.col("_rill_n") > target)
-           .withColumn("_rill_k", F.ceil(F.col("_rill_n") / F.lit(target)).cast("long")))
+    # broadcast side has a fixed size limit.  Quantiles are computed over the
+    # hot keys' rows only.
+    counts = (df.groupBy(*keys)
+              .agg(F.count(F.lit(1)).alias("_rill_n"), F.min(x).alias("_rill_lo"), F.max(x).alias("_rill_hi"))
+              .where(F.col("_rill_n") > target))
+    hot_rows = df.join(F.broadcast(counts.select(*keys)), keys, "left_semi")
+    cuts = hot_rows.groupBy(*keys).agg(F.percentile_approx(x, _PROBS, 1000).alias("_rill_cuts"))
+    hot = (counts.join(cuts, keys)
+           .select(*keys, F.ceil(F.col("_rill_n") / F.lit(target)).cast("long").alias("_rill_k"),
+                   F.concat(F.array("_rill_lo"), F.col("_rill_cuts"), F.array("_rill_hi")).alias("_rill_b")))
     joined = df.join(F.broadcast(hot), keys, "left")
     pos = F.when(F.col("_rill_k").isNull(), F.lit(0).cast("long")).otherwise(
-        _position(x, F.col("_rill_lo"), F.col("_rill_hi"), F.col("_rill_k")))
-    out = joined.withColumn(SLICE, pos).drop("_rill_n", "_rill_lo", "_rill_hi", "_rill_k")
+        _quantile_position(x, F.col("_rill_b"), F.col("_rill_k")))
+    out = joined.withColumn(SLICE, pos).drop("_rill_k", "_rill_b")
     return Slicing(out, keys, True)
 
 

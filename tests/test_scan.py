@@ -93,3 +93,14 @@ def test_a_key_with_a_third_of_the_rows_is_cut(spark):
     expected = df.withColumn("total", F.sum("vc").over(w))
     cols = ["seq", "id", "vc", "total"]
     assert rows_of(got.select(cols).collect()) == rows_of(expected.select(cols).collect())
+
+
+def test_clustered_order_values_still_give_even_slices(spark):
+    from rill.operators.scan import SLICE, assign_slices
+    # Made-up skew: 1,800 rows of one key packed into a narrow seq range, 200 spread far apart.
+    rows = [(i, "hot", 1) for i in range(1800)] + [(10_000_000 + i * 50_000, "hot", 1) for i in range(200)]
+    df = spark.createDataFrame(rows, "seq long, id string, vc int")
+    sizes = [r["count"] for r in assign_slices(df, ["id"], "seq", slice_rows=100).df.groupBy(SLICE).count().collect()]
+    assert len(sizes) >= 15 and max(sizes) <= 250
+    got = rolling.keyed_running_sum(df, "id", "vc", "seq", "total", slice_rows=100)
+    assert sorted(r.total for r in got.collect()) == list(range(1, 2001))
