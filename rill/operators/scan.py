@@ -191,7 +191,7 @@ def _position(x: Column, lo: Column, hi: Column, slices: Column) -> Column:
     return F.least(F.greatest(raw, F.lit(0)), slices - 1).cast("long")
 
 
-# Each cut key (or key-less scan) is first split at QUANTILES - 1 approximate
+# Each hot key is first split at QUANTILES - 1 approximate
 # quantiles of the order column, so clustered order values still give slices of
 # similar size; buckets are then merged or cut further to the slice count.
 QUANTILES = 16
@@ -228,9 +228,9 @@ def assign_slices(df: DataFrame, keys: Sequence[str], slice_by: str | Column,
 
     Keys with more than the target slice size are cut into ranges of their own
     ``slice_by`` values at approximate quantiles, so each slice holds about the
-    target number of rows even when the values cluster; all other keys get
-    slice 0.  Without keys the whole data set is cut.  Slice numbers rise with
-    ``slice_by`` within a key.
+    target number of rows even when a key's values cluster (bursts); all other
+    keys get slice 0.  Without keys the whole data set is cut into equal-width
+    ranges.  Slice numbers rise with ``slice_by`` within a key.
 
     One small job reads the row count and range first.  When no key can be
     larger than a slice, nothing is cut and the scan is a plain window.
@@ -245,9 +245,9 @@ def assign_slices(df: DataFrame, keys: Sequence[str], slice_by: str | Column,
     if n <= target or stats["lo"] is None:
         return Slicing(df.withColumn(SLICE, F.lit(0).cast("long")), keys, False)
     if not keys:
-        cuts = df.agg(F.percentile_approx(x, _PROBS, 1000)).first()[0]
-        bounds = F.array(*[F.lit(v) for v in [stats["lo"], *cuts, stats["hi"]]])
-        pos = _quantile_position(x, bounds, F.lit(math.ceil(n / target)).cast("long"))
+        # A key-less scan orders a whole table by an arrival id or a time,
+        # which spread evenly; equal-width cuts need no extra pass.
+        pos = _position(x, F.lit(stats["lo"]), F.lit(stats["hi"]), F.lit(math.ceil(n / target)))
         return Slicing(df.withColumn(SLICE, pos), keys, True)
     # Hot keys: at most n / target of them, which MAX_SLICES bounds, so the
     # broadcast side has a fixed size limit.  Quantiles are computed over the
