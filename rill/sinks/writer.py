@@ -83,24 +83,33 @@ def deliver(df: DataFrame, writer_factory: Callable[[], PartitionWriter], max_ro
 
 
 class JsonLinesWriter:
-    """Writes each batch as JSON lines into one file per task attempt.
+    """Writes a task's records as JSON lines into ``part-<partition>.jsonl``.
 
+    Records go to a temporary file first, renamed over the final name only
+    when the task succeeds, so retried or lost tasks never leave duplicates.
     A stand-in target for tests and a simple file drop for downstream systems.
     """
 
     def __init__(self, folder: str) -> None:
         self.folder = folder
         self.handle = None
+        self.tmp = self.final = None
 
     def open(self, partition_id: int, attempt: int) -> None:
         os.makedirs(self.folder, exist_ok=True)
-        path = os.path.join(self.folder, f"part-{partition_id:05d}-{attempt}.jsonl")
-        self.handle = open(path, "w", encoding="utf-8")
+        self.final = os.path.join(self.folder, f"part-{partition_id:05d}.jsonl")
+        self.tmp = os.path.join(self.folder, f".part-{partition_id:05d}-{attempt}.tmp")
+        self.handle = open(self.tmp, "w", encoding="utf-8")
 
     def send(self, records: list[dict]) -> None:
         for record in records:
             self.handle.write(json.dumps(record, default=str, ensure_ascii=False) + "\n")
 
     def close(self, error: BaseException | None) -> None:
-        if self.handle is not None:
-            self.handle.close()
+        if self.handle is None:
+            return
+        self.handle.close()
+        if error is None:
+            os.replace(self.tmp, self.final)
+        else:
+            os.remove(self.tmp)
