@@ -105,3 +105,19 @@ def test_tokenizer_boundaries(spark):
     df = spark.createDataFrame([(" a  b  ",), ("",), ("  ",), ("x\ty",)], "line string")
     got = [r[0] for r in df.select(space_tokens("line")).collect()]
     assert got == [["", "a", "", "b"], [""], [], ["x\ty"]]
+
+
+def test_failed_attempts_leave_no_records(tmp_path):
+    from rill.sinks.writer import JsonLinesWriter
+    folder = str(tmp_path / "drop")
+    first = JsonLinesWriter(folder)
+    first.open(3, 0)
+    first.send([{"key": "a", "pos": 1}])
+    first.close(RuntimeError("executor lost"))
+    retry = JsonLinesWriter(folder)
+    retry.open(3, 1)
+    retry.send([{"key": "a", "pos": 1}, {"key": "a", "pos": 2}])
+    retry.close(None)
+    assert os.listdir(folder) == ["part-00003.jsonl"]
+    with open(os.path.join(folder, "part-00003.jsonl"), encoding="utf-8") as fh:
+        assert len(fh.readlines()) == 2
