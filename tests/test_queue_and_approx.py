@@ -112,3 +112,55 @@ def test_approximate_jobs_stay_within_bounds(spark, data_root):
         for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
             assert sum(x <= v for x in vals) >= (q - 0.01) * len(vals)
             assert sum(x >= v for x in vals) >= (1 - q - 0.01) * len(vals)
+
+
+def _queue_tokens(base):
+    rows = duckdb.connect().execute(
+        f"SELECT partition, \"offset\", epoch_us(\"timestamp\"), value FROM '{base}/queue_messages.parquet' "
+        "WHERE topic = 'text' AND value IS NOT NULL").fetchall()
+    out = []
+    for part, off, us, v in rows:
+        for pos, w in enumerate(split_space(bytes(v).decode("utf-8", "replace"))):
+            out.append((w, us, part, off, pos))
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_queue_windowed_word_counts(spark, data_root, folder):
+    import datetime as dt
+    from collections import Counter
+
+    base = f"{data_root}/{folder}"
+    tokens = _queue_tokens(base)
+
+    def ts(us):
+        return dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=us)
+
+    def got_rows(df):
+        return sorted((r.word, r.window_start.replace(tzinfo=None) if r.window_start.tzinfo else r.window_start,
+                       r.cnt) for r in df.collect())
+
+    tumbling = Counter((w, us - us % 5_000_000) for w, us, *_ in tokens)
+    assert got_rows(words.tumbling_word_counts(spark, base)) == sorted(
+        (w, ts(s), c) for (w, s), c in tumbling.items())
+    sliding = Counter()
+    for w, us, *_ in tokens:
+        s = us - us % 2_000_000
+        while s + 5_000_000 > us:
+            sliding[(w, s)] += 1
+            s -= 2_000_000
+    assert got_rows(words.sliding_word_counts(spark, base)) == sorted((w, ts(s), c) for (w, s), c in sliding.items())
+    by_word = {}
+    for w, us, part, off, pos in sorted(tokens, key=lambda t: (t[0], t[1], t[2], t[3], t[4])):
+        by_word.setdefault(w, []).append(us)
+    sessions = []
+    for w, times in by_word.items():
+        start = last = times[0]
+        n = 0
+        for t in times:
+            if t > last + 3_000_000:
+                sessions.append((w, ts(start), n))
+                start, n = t, 0
+            last, n = t, n + 1
+        sessions.append((w, ts(start), n))
+    assert got_rows(words.session_word_counts(spark, base)) == sorted(sessions)
