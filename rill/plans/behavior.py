@@ -111,8 +111,8 @@ w AS (
   SELECT (ts - ts % 1800) - k * 1800 AS s, seen
   FROM r, (VALUES (0), (1)) o(k)
   WHERE behavior = 'pv')
-SELECT strftime(to_timestamp(s), '%Y-%m-%d %H:%M:%S') AS window_start,
-       strftime(to_timestamp(s + 3600), '%Y-%m-%d %H:%M:%S') AS window_end,
+SELECT strftime(make_timestamp(s * 1000000), '%Y-%m-%d %H:%M:%S') AS window_start,
+       strftime(make_timestamp((s + 3600) * 1000000), '%Y-%m-%d %H:%M:%S') AS window_end,
        count(*) AS pv
 FROM w WHERE seen IS NULL OR seen < s + 3600 + 3
 GROUP BY s
@@ -134,7 +134,8 @@ FROM (SELECT user_id, min(seq) AS seq FROM user_behavior WHERE behavior = 'pv' G
 """
 
 HOURLY_UNIQUE_VISITORS_SQL = """
-SELECT to_timestamp(ts - ts % 3600) AS window_start, to_timestamp(ts - ts % 3600 + 3600) AS window_end,
+SELECT make_timestamp((ts - ts % 3600) * 1000000) AS window_start,
+       make_timestamp((ts - ts % 3600 + 3600) * 1000000) AS window_end,
        count(DISTINCT user_id) AS uv
 FROM user_behavior WHERE behavior = 'pv' GROUP BY 1, 2
 """
@@ -145,7 +146,7 @@ WITH w AS (
   FROM user_behavior, (VALUES (0), (1)) o(k) WHERE behavior = 'pv'),
 c AS (SELECT s, item_id, count(*) AS pv FROM w GROUP BY s, item_id),
 r AS (SELECT *, row_number() OVER (PARTITION BY s ORDER BY pv DESC, item_id) AS rank FROM c)
-SELECT to_timestamp(s) AS window_start, to_timestamp(s + 3600) AS window_end,
+SELECT make_timestamp(s * 1000000) AS window_start, make_timestamp((s + 3600) * 1000000) AS window_end,
        CAST(rank AS INTEGER) AS rank, item_id, pv
 FROM r WHERE rank <= 3
 """

@@ -20,7 +20,9 @@ SELECT seq, vc, CASE WHEN vc IS NULL THEN NULL WHEN vc % 2 = 0 THEN 'even' ELSE
 FROM water_readings
 """
 
-SHUFFLE_ROWS_SQL = "SELECT seq, id, ts, vc, ingest_ts::TIMESTAMP AS ingest_ts, source FROM water_readings"
+SHUFFLE_ROWS_SQL = """
+SELECT seq, id, ts, vc, make_timestamp(epoch_us(ingest_ts)) AS ingest_ts, source FROM water_readings
+"""
 
 _ROUTE = "CASE WHEN id = 'sensor_1' THEN 's1' WHEN id = 'sensor_2' THEN 's2' ELSE 'other' END"
 
