@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import shutil
 
-from pyspark.sql import functions as F
 
 from rill.functions.text import space_tokens
 from rill.plans import delivery, words
