@@ -196,6 +196,9 @@ def _position(x: Column, lo: Column, hi: Column, slices: Column) -> Column:
 # similar size; buckets are then merged or cut further to the slice count.
 QUANTILES = 16
 _PROBS = [i / QUANTILES for i in range(1, QUANTILES)]
+# Rank error 1/200 of a key's rows is plenty for bucket edges and keeps the
+# per-key sketch small even when a task sees many hot keys.
+QUANTILE_ACCURACY = 200
 
 
 def _bucket(x: Column, bounds: Column) -> Column:
@@ -256,7 +259,7 @@ def assign_slices(df: DataFrame, keys: Sequence[str], slice_by: str | Column,
               .agg(F.count(F.lit(1)).alias("_rill_n"), F.min(x).alias("_rill_lo"), F.max(x).alias("_rill_hi"))
               .where(F.col("_rill_n") > target))
     hot_rows = df.join(F.broadcast(counts.select(*keys)), keys, "left_semi")
-    cuts = hot_rows.groupBy(*keys).agg(F.percentile_approx(x, _PROBS, 1000).alias("_rill_cuts"))
+    cuts = hot_rows.groupBy(*keys).agg(F.percentile_approx(x, _PROBS, QUANTILE_ACCURACY).alias("_rill_cuts"))
     hot = (counts.join(cuts, keys)
            .select(*keys, F.ceil(F.col("_rill_n") / F.lit(target)).cast("long").alias("_rill_k"),
                    F.concat(F.array("_rill_lo"), F.col("_rill_cuts"), F.array("_rill_hi")).alias("_rill_b")))
