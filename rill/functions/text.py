@@ -39,7 +39,7 @@ def comma_tokens(line: str | Column) -> Column:
     An empty line gives one empty token and a line of commas only gives none.
     """
     s = _col(line)
-    trimmed = F.regexp_replace(s, ",+$", "")
+    trimmed = F.regexp_replace(s, ",+\\z", "")
     return (F.when(s == F.lit(""), F.array(F.lit("")))
             .when(trimmed == F.lit(""), F.array().cast("array<string>"))
             .otherwise(F.split(trimmed, ",", -1)))

@@ -120,3 +120,10 @@ def test_failed_attempts_leave_no_records(tmp_path):
     assert os.listdir(folder) == ["part-00003.jsonl"]
     with open(os.path.join(folder, "part-00003.jsonl"), encoding="utf-8") as fh:
         assert len(fh.readlines()) == 2
+
+
+def test_comma_token_boundaries(spark):
+    from rill.functions.text import comma_tokens
+    df = spark.createDataFrame([("a,,\n",), ("a,b,,",), (",,",), ("",), ("x\r",)], "line string")
+    got = [r[0] for r in df.select(comma_tokens("line")).collect()]
+    assert got == [["a", "", "\n"], ["a", "b"], [], [""], ["x\r"]]
