@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import shutil
 
+from pyspark.sql import functions as F
 
 from rill.functions.text import space_tokens
 from rill.plans import delivery, words
@@ -127,3 +128,18 @@ def test_comma_token_boundaries(spark):
     df = spark.createDataFrame([("a,,\n",), ("a,b,,",), (",,",), ("",), ("x\r",)], "line string")
     got = [r[0] for r in df.select(comma_tokens("line")).collect()]
     assert got == [["a", "", "\n"], ["a", "b"], [], [""], ["x\r"]]
+
+
+def test_tagged_lines_from_a_stream(spark, data_root):
+    from rill.functions.records import reading_text
+    from rill.operators.transforms import route
+    base = f"{data_root}/sf0.001"
+    readings = spark.read.parquet(f"{base}/water_readings.parquet")
+    staged = scratch_path(spark, "tag-src")
+    jobs.stage_for_replay(readings, staged, 2, "seq")
+    stream = jobs.replay(spark, staged, readings.schema)
+    tag = route([(F.col("id") == "sensor_1", "s1"), (F.col("id") == "sensor_2", "s2")], "other")
+    lines = stream.select(tag.alias("tag"), F.concat(tag, F.lit("> "), reading_text()).alias("line"))
+    out = scratch_path(spark, "tag-out")
+    jobs.run_available(outputs.write_tagged_lines(lines, "tag", "line", out, scratch_path(spark, "tag-ckpt")))
+    assert spark.read.text(out).count() == readings.count()
