@@ -26,6 +26,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
+from rill.session import parallelism
+
 SLICE = "_rill_slice"
 
 # Bounds on slicing.  A slice holds between MIN_SLICE_ROWS and MAX_SLICE_ROWS
@@ -244,7 +246,7 @@ def assign_slices(df: DataFrame, keys: Sequence[str], slice_by: str | Column,
     x = _col(slice_by)
     stats = df.agg(F.count(F.lit(1)).alias("n"), F.min(x).alias("lo"), F.max(x).alias("hi")).first()
     n = int(stats["n"] or 0)
-    target = _slice_target(n, df.sparkSession.sparkContext.defaultParallelism, slice_rows, bool(keys))
+    target = _slice_target(n, parallelism(df.sparkSession), slice_rows, bool(keys))
     if n <= target or stats["lo"] is None:
         return Slicing(df.withColumn(SLICE, F.lit(0).cast("long")), keys, False)
     if not keys:

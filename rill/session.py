@@ -41,6 +41,15 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def parallelism(spark: SparkSession) -> int:
+    """Cores the job can use: the context's default parallelism, or the shuffle
+    partition count where no SparkContext is reachable (remote sessions)."""
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:
+        return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
@@ -49,11 +58,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            root = None
     if not root:
         root = tempfile.mkdtemp(prefix="rill-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+        try:
+            spark.sparkContext.setCheckpointDir(root)
+        except Exception:
+            pass
     return root
 
 
@@ -87,7 +102,11 @@ def ship_package(spark: SparkSession) -> None:
     they send can be unpickled there even when the package is not installed
     on the cluster nodes.
     """
-    app = spark.sparkContext.applicationId
+    try:
+        context = spark.sparkContext
+    except Exception:
+        return  # remote sessions ship code through their own artifact mechanism
+    app = context.applicationId
     if app in _shipped:
         return
     import zipfile
@@ -100,7 +119,7 @@ def ship_package(spark: SparkSession) -> None:
                 if name.endswith(".py"):
                     path = os.path.join(folder, name)
                     zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
-    spark.sparkContext.addPyFile(target)
+    context.addPyFile(target)
     _shipped.add(app)
 
 
