@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-from rill.session import parallelism
+from rill.session import materialize, parallelism
 
 SLICE = "_rill_slice"
 
@@ -237,19 +237,28 @@ def assign_slices(df: DataFrame, keys: Sequence[str], slice_by: str | Column,
     keys get slice 0.  Without keys the whole data set is cut into equal-width
     ranges.  Slice numbers rise with ``slice_by`` within a key.
 
-    One small job reads the row count and range first.  When no key can be
-    larger than a slice, nothing is cut and the scan is a plain window.
+    One small job reads the row count first (per key, with the largest key's
+    count, for keyed scans).  When no key is larger than a slice, nothing is
+    cut and the scan is a plain window.
     Callers chaining scans stage intermediate results (``materialize``), so
     this job never re-runs earlier scans.
     """
     keys = list(keys)
     x = _col(slice_by)
-    stats = df.agg(F.count(F.lit(1)).alias("n"), F.min(x).alias("lo"), F.max(x).alias("hi")).first()
-    n = int(stats["n"] or 0)
-    target = _slice_target(n, parallelism(df.sparkSession), slice_rows, bool(keys))
-    if n <= target or stats["lo"] is None:
-        return Slicing(df.withColumn(SLICE, F.lit(0).cast("long")), keys, False)
-    if not keys:
+    if keys:
+        # Per-key counts (a partial aggregate) give the total and the largest key.
+        stats = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+                 .agg(F.sum("_n").alias("n"), F.max("_n").alias("top")).first())
+        n = int(stats["n"] or 0)
+        target = _slice_target(n, parallelism(df.sparkSession), slice_rows, True)
+        if int(stats["top"] or 0) <= target:
+            return Slicing(df.withColumn(SLICE, F.lit(0).cast("long")), keys, False)
+    else:
+        stats = df.agg(F.count(F.lit(1)).alias("n"), F.min(x).alias("lo"), F.max(x).alias("hi")).first()
+        n = int(stats["n"] or 0)
+        target = _slice_target(n, parallelism(df.sparkSession), slice_rows, False)
+        if n <= target or stats["lo"] is None:
+            return Slicing(df.withColumn(SLICE, F.lit(0).cast("long")), keys, False)
         # A key-less scan orders a whole table by an arrival id or a time,
         # which spread evenly; equal-width cuts need no extra pass.
         pos = _position(x, F.lit(stats["lo"]), F.lit(stats["hi"]), F.lit(math.ceil(n / target)))
@@ -297,11 +306,15 @@ def attach_carry(slicing: Slicing, summaries: dict[str, Column],
 
 def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
                  aggs: dict[str, Running], inclusive: bool = True,
-                 slice_by: str | Column | None = None, slice_rows: int | None = None) -> DataFrame:
+                 slice_by: str | Column | None = None, slice_rows: int | None = None,
+                 stage: bool = False) -> DataFrame:
     """Add one column per running aggregate, evaluated in ``order`` within ``keys``.
 
     ``inclusive`` counts the current row; otherwise only rows before it.  The
     first order column (or ``slice_by``) must be numeric; it decides slices.
+    With ``stage``, a sliced result is written out and read back (see
+    ``rill.session.materialize``) so that a following scan does not repeat it;
+    a plain-window result needs no staging.
     """
     keys = list(keys)
     order_cols = [_col(o) for o in order]
@@ -318,7 +331,8 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colum
         frame = w.rowsBetween(Window.unboundedPreceding, 0 if inclusive and not agg.exclusive else -1)
         value = agg.within(frame if agg.framed else w)
         out = out.withColumn(name, agg.combine(F.col(f"_c_{name}"), value))
-    return out.drop(SLICE, *[f"_c_{k}" for k in aggs])
+    out = out.drop(SLICE, *[f"_c_{k}" for k in aggs])
+    return materialize(out) if stage and slicing.sliced else out
 
 
 def with_seen(df: DataFrame, order: str = "seq", time: str = "ts", name: str = "seen",

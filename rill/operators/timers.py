@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rill.operators.scan import ordered_scan, running_count, running_last, running_min
-from rill.session import materialize, ship_package
+from rill.session import ship_package
 
 # Runs of one key handled by one pandas call: whole runs are independent, so
 # any grouping works; this bounds both call overhead and group size.
@@ -80,10 +80,10 @@ def event_timer_firings(df: DataFrame, key: str, time: str, seq: str, after: int
         marks = base.where(F.col("_arm") | F.col("_cancel")).withColumn(
             "_armed_t", F.when(F.col("_arm"), F.col(time) + F.lit(after)))
         targets = ordered_scan(marks, [key], [seq], {"_target": running_last("_armed_t")},
-                               slice_rows=slice_rows)
+                               slice_rows=slice_rows, stage=True)
         cancels = targets.where(F.col("_cancel") & F.col("_target").isNotNull()).select(
             key, F.col("_target").alias(fire_at), F.col(seq).alias("_pos"), F.lit(False).alias("_set"))
-        events = materialize(sets.unionByName(cancels))
+        events = sets.unionByName(cancels)
     due = due_positions(df, events, time, seq, fire_at, delay, slice_rows)
     with_due = events.join(due, fire_at, "left")
     if cancel is not None:
@@ -114,11 +114,11 @@ def rising_alerts(df: DataFrame, key: str, value: str, time: str, seq: str, afte
     ``applyInPandas`` over groups of whole runs, each step a binary search.
     """
     vals = df.where(F.col(value).isNotNull()).select(key, value, time, seq)
-    prev = materialize(ordered_scan(vals, [key], [seq], {"_prev": running_last(F.col(value))},
-                                    inclusive=False, slice_rows=slice_rows))
+    prev = ordered_scan(vals, [key], [seq], {"_prev": running_last(F.col(value))},
+                        inclusive=False, slice_rows=slice_rows, stage=True)
     starts = prev.withColumn("_drop", F.col("_prev").isNull() | (F.col(value) <= F.col("_prev")))
-    runs = materialize(ordered_scan(starts, [key], [seq], {"_run": running_count(F.col("_drop"))},
-                                    slice_rows=slice_rows))
+    runs = ordered_scan(starts, [key], [seq], {"_run": running_count(F.col("_drop"))},
+                        slice_rows=slice_rows, stage=True)
 
     timers = runs.withColumn(fire_at, F.col(time) + F.lit(after))
     due = due_positions(df, timers, time, seq, fire_at, delay, slice_rows)

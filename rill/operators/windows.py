@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rill.operators.lateness import classify_rows
-from rill.operators.scan import before, ordered_scan, running_max
-from rill.session import materialize
+from rill.operators.scan import assign_slices, before, ordered_scan, running_max
 
 
 def _col(expr: str | Column) -> Column:
@@ -70,11 +69,21 @@ def sessions(df: DataFrame, keys: Sequence[str], time_us: Column, gap_us: Column
     Rows are taken in time order; a row joins the open session when its time is
     at most the session's end, the largest ``time + gap`` among its rows.
     Returns keys, ``_start``/``_end`` (microseconds) and ``cnt`` per session.
+
+    When no key is larger than a slice, Spark's own ``session_window`` does it
+    in one shuffle.  Otherwise sessions are gaps-and-islands over two sliced
+    ordered scans, so a hot key is never sorted in one task.
     """
-    base = df.select(*keys, time_us.alias("_t"), (time_us + gap_us).alias("_e"), F.col(tie).alias("_tie"))
+    base = df.select(*keys, time_us.alias("_t"), (time_us + gap_us).alias("_e"), gap_us.alias("_g"),
+                     F.col(tie).alias("_tie"))
+    if not assign_slices(base, keys, "_t", slice_rows).sliced:
+        gap = F.make_interval(secs=(F.col("_g") / F.lit(1_000_000)).cast("decimal(18,6)"))
+        w = F.session_window(F.timestamp_micros("_t"), gap).alias("w")
+        return (base.groupBy(*keys, w).agg(F.count(F.lit(1)).alias("cnt"))
+                .select(*keys, F.unix_micros("w.start").alias("_start"), F.unix_micros("w.end").alias("_end"), "cnt"))
     ends = ordered_scan(base, keys, ["_t", "_tie"], {"_prev_end": before(running_max("_e"))},
-                        slice_rows=slice_rows)
-    starts = materialize(ends).withColumn(
+                        slice_rows=slice_rows, stage=True)
+    starts = ends.withColumn(
         "_s", F.when(F.col("_prev_end").isNull() | (F.col("_t") > F.col("_prev_end")), F.col("_t")))
     tagged = ordered_scan(starts, keys, ["_t", "_tie"], {"_start": running_max("_s")},
                           slice_rows=slice_rows)

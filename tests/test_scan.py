@@ -104,3 +104,13 @@ def test_clustered_order_values_still_give_even_slices(spark):
     assert len(sizes) >= 15 and max(sizes) <= 250
     got = rolling.keyed_running_sum(df, "id", "vc", "seq", "total", slice_rows=100)
     assert sorted(r.total for r in got.collect()) == list(range(1, 2001))
+
+
+@pytest.mark.parametrize("slice_rows", [None, 37])
+def test_sessions_native_and_sliced(spark, base, slice_rows):
+    from rill.operators.windows import sessions
+    r = spark.read.parquet(f"{base}/water_readings.parquet")
+    gap = F.when(F.col("vc") > 20, F.lit(1_000_000)).otherwise(F.lit(3_000_000))
+    s = sessions(r, ["id"], F.unix_micros("ingest_ts"), gap, "seq", slice_rows=slice_rows)
+    got = s.select("id", F.timestamp_micros("_start"), F.timestamp_micros("_end"), "cnt")
+    assert rows_of(got.collect()) == rows_of(duck_for(base).execute(sensors_sql.DYNAMIC_SESSION_COUNTS_SQL).fetchall())
