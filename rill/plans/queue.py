@@ -48,6 +48,17 @@ def parse_sensor_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return parse_lines(lines).select("line_id", "host", "ok", "id", "ts", "vc")
 
 
+def quarantined_lines(lines: DataFrame, line_id: str = "line_id", text: str = "line") -> DataFrame:
+    """Lines that fail to parse, with their id and original text, for a quarantine output."""
+    parsed = parse_reading_text(F.col(text))
+    return lines.where(~parsed["ok"]).select(line_id, text)
+
+
+def good_readings(lines: DataFrame, text: str = "line") -> DataFrame:
+    """Typed readings of the lines that parse; the rest belong in quarantine."""
+    return parse_lines(lines, text).where("ok").drop("ok")
+
+
 def strict_readings(parsed: DataFrame, line_id: str = "line_id") -> DataFrame:
     """Good readings only; the job fails at the first bad line."""
     return parsed.withColumn(

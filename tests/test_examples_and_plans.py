@@ -107,3 +107,26 @@ def test_user_reducer_matches_builtin_form(spark, data_root, slice_rows):
                                       "id string, seq long, ts long, vc int", slice_rows=slice_rows)
     expected = rolling.rolling_with_first(r, "id", "vc", "seq", "max").select("id", "seq", "ts", "vc")
     assert sorted(tuple(x) for x in got.collect()) == sorted(tuple(x) for x in expected.collect())
+
+
+def test_quarantine_and_strict_parsing(spark):
+    from rill.plans.queue import good_readings, parse_lines, quarantined_lines, strict_readings
+    # Made-up collector lines: two good, three bad (space, fraction, 64-bit level).
+    lines = spark.createDataFrame([(1, "s_1,100,5"), (2, "s_2, 200,6"), (3, "s_3,300,7.5"),
+                                   (4, "s_4,400,99999999999"), (5, "S_5,500,-3,extra")], "line_id long, line string")
+    assert sorted(r.line_id for r in quarantined_lines(lines).collect()) == [2, 3, 4]
+    assert sorted((r.id, r.ts, r.vc) for r in good_readings(lines).collect()) == [("S_5", 500, -3), ("s_1", 100, 5)]
+    with pytest.raises(Exception, match="bad input line"):
+        strict_readings(parse_lines(lines)).collect()
+
+
+def test_unmatched_sides_go_to_their_own_outputs(spark, data_root, tmp_path):
+    from rill.sinks.outputs import write_routes
+    base = f"{data_root}/sf0.001"
+    report = payments.reconciliation_report(spark, base)
+    no_receipt, no_payment = payments.unmatched_sides(report)
+    assert no_receipt.where("status <> 'no_receipt'").count() == 0
+    assert no_payment.where("status <> 'no_payment'").count() == 0
+    write_routes(report, "status", str(tmp_path / "report"))
+    folders = sorted(p.name for p in (tmp_path / "report").iterdir() if p.name.startswith("status="))
+    assert folders == ["status=matched", "status=no_payment", "status=no_receipt"]
