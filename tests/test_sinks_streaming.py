@@ -143,3 +143,20 @@ def test_tagged_lines_from_a_stream(spark, data_root):
     out = scratch_path(spark, "tag-out")
     jobs.run_available(outputs.write_tagged_lines(lines, "tag", "line", out, scratch_path(spark, "tag-ckpt")))
     assert spark.read.text(out).count() == readings.count()
+
+
+def test_hash_set_and_word_count_outputs(spark, data_root):
+    base = f"{data_root}/sf0.001"
+    store = scratch_path(spark, "kv-hash")
+    hashes = delivery.sensor_sum_kv_hash(spark, base)
+    kv.write_key_value(kv.hash_commands(hashes), lambda: kv.FileKeyValueClient(store))
+    assert kv.FileKeyValueClient(store).dump() == {"abc": {r.field: r.value for r in hashes.collect()}}
+    sets = scratch_path(spark, "kv-set")
+    members = delivery.sensor_sum_kv_set(spark, base)
+    kv.write_key_value(kv.add_commands(members), lambda: kv.FileKeyValueClient(sets))
+    held = kv.FileKeyValueClient(sets).dump()
+    assert sum(len(v) for v in held.values()) == members.count()
+    out = scratch_path(spark, "word-lines")
+    counts = words.batch_word_count(spark, base)
+    outputs.write_lines(counts, F.concat_ws(" ", F.col("word"), F.col("cnt").cast("string")), out)
+    assert spark.read.text(out).count() == counts.count()
