@@ -169,3 +169,15 @@ def test_allowed_lateness_stream(spark):
     got = sorted((round(r.window_start.timestamp() * 1000) - day, r.firing, r.seqs)
                  for r in _memory(out, "w_lateness", spark, "append").collect())
     assert got[:4] == [(0, 0, [1, 2]), (0, 1, [1, 2, 4]), (5000, 0, [3]), (10000, 0, [5])]
+
+
+def test_queue_decoding_on_a_stream(spark, data_root):
+    from rill.sources import queue as q
+    base = f"{data_root}/sf0.001"
+    msgs, folder = _stage(spark, base, "queue_messages", "offset", 3)
+    stream = jobs.replay(spark, folder, msgs.schema)
+    csv = _memory(q.csv_readings(stream, "sensor_csv"), "q_csv", spark, "append")
+    assert rows_of(csv.collect()) == rows_of(queue.queue_csv_readings(spark, base).collect())
+    stream = jobs.replay(spark, folder, msgs.schema)
+    js = _memory(q.json_readings(stream, "sensor_json"), "q_json", spark, "append")
+    assert rows_of(js.collect()) == rows_of(queue.queue_json_ingest(spark, base).collect())
