@@ -181,3 +181,20 @@ def test_queue_decoding_on_a_stream(spark, data_root):
     stream = jobs.replay(spark, folder, msgs.schema)
     js = _memory(q.json_readings(stream, "sensor_json"), "q_json", spark, "append")
     assert rows_of(js.collect()) == rows_of(queue.queue_json_ingest(spark, base).collect())
+
+
+def test_counts_on_streams_match_batch(spark, data_root):
+    from rill.operators.aggregates import behavior_counts, is_page_view, page_views
+    from rill.plans import marketing, words
+    base = f"{data_root}/sf0.001"
+    events, folder = _stage(spark, base, "marketing_events", "ts", 3)
+    updates = _memory(behavior_counts(jobs.replay(spark, folder, events.schema)), "m_counts", spark, "update")
+    final = updates.groupBy("behavior").agg(F.max("cnt").alias("cnt"))
+    assert rows_of(final.collect()) == rows_of(marketing.app_behavior_counts(spark, base).collect())
+    rows, bfolder = _stage(spark, base, "user_behavior", "seq", 3)
+    pv = _memory(page_views(jobs.replay(spark, bfolder, rows.schema), is_page_view()), "pv_total", spark, "complete")
+    assert pv.collect()[0].pv == behavior.total_page_views(spark, base).collect()[0].pv
+    lines, lfolder = _stage(spark, base, "text_lines", "line_no", 3)
+    running = _memory(jobs.running_word_count_stream(jobs.replay(spark, lfolder, lines.schema)), "wc_run", spark,
+                      "append")
+    assert rows_of(running.collect()) == rows_of(words.running_word_count(spark, base).collect())
