@@ -198,3 +198,26 @@ def test_counts_on_streams_match_batch(spark, data_root):
     running = _memory(jobs.running_word_count_stream(jobs.replay(spark, lfolder, lines.schema)), "wc_run", spark,
                       "append")
     assert rows_of(running.collect()) == rows_of(words.running_word_count(spark, base).collect())
+
+
+def test_running_totals_survive_restart(spark, data_root):
+    from rill.plans import sensors
+    base = f"{data_root}/sf0.001"
+    readings, folder = _stage(spark, base, "water_readings", "seq", 4)
+    files = sorted((f for f in os.listdir(folder) if f.endswith(".parquet")),
+                   key=lambda f: os.path.getmtime(os.path.join(folder, f)))
+    held = scratch_path(spark, "tot-held")
+    for f in files[2:]:
+        shutil.move(os.path.join(folder, f), os.path.join(held, f))
+    ckpt, out = scratch_path(spark, "tot-restart-ckpt"), scratch_path(spark, "tot-restart-out")
+
+    def run():
+        stream = jobs.running_totals_stream(jobs.replay(spark, folder, readings.schema))
+        jobs.run_available(stream.writeStream.format("parquet").option("path", out)
+                           .option("checkpointLocation", ckpt).outputMode("append").start())
+
+    run()
+    for f in files[2:]:
+        shutil.move(os.path.join(held, f), os.path.join(folder, f))
+    run()
+    assert rows_of(spark.read.parquet(out).collect()) == rows_of(sensors.running_level_total(spark, base).collect())
