@@ -160,3 +160,16 @@ def test_hash_set_and_word_count_outputs(spark, data_root):
     counts = words.batch_word_count(spark, base)
     outputs.write_lines(counts, F.concat_ws(" ", F.col("word"), F.col("cnt").cast("string")), out)
     assert spark.read.text(out).count() == counts.count()
+
+
+def test_upsert_stream_leaves_each_reading_once(spark, data_root):
+    base = f"{data_root}/sf0.001"
+    readings = spark.read.parquet(f"{base}/water_readings.parquet").select("seq", "id", "ts", "vc")
+    staged = scratch_path(spark, "ups-src")
+    jobs.stage_for_replay(readings, staged, 2, "seq")
+    url = "jdbc:derby:memory:rill_stream_test;create=true"
+    query = outputs.upsert_stream(jobs.replay(spark, staged, readings.schema), url, "READINGS", ["seq"],
+                                  delivery.READINGS_COLUMNS, scratch_path(spark, "ups-ckpt"))
+    jobs.run_available(query)
+    table = outputs.read_jdbc(spark, url, "READINGS").select(*[F.col(c.upper()).alias(c) for c in delivery.READINGS_COLUMNS])
+    assert rows_of(table.collect()) == rows_of(readings.collect())
