@@ -106,12 +106,12 @@ def heavy_hitters(df: DataFrame, item: str, share: float, slack: float = 0.9) ->
     """
     support = share * slack
     candidates = df.stat.freqItems([item], support=support).first()[0]
-    total = df.count()
     if not candidates:
         return df.sparkSession.createDataFrame([], f"{item} bigint, pv double")
+    total = df.agg(F.count(F.lit(1))).scalar()
     return (df.where(F.col(item).isin(list(candidates)))
             .groupBy(item).agg(F.count(F.lit(1)).alias("pv"))
-            .where(F.col("pv") >= F.lit(share * total))
+            .where(F.col("pv") >= F.lit(share) * total)
             .select(item, F.col("pv").cast("double").alias("pv")))
 
 
