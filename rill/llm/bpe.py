@@ -1,9 +1,10 @@
 """Byte-level BPE encoding and decoding with a given public vocabulary.
 
-Texts are split into pre-tokens by character class with numpy.  Each distinct pre-token is merged once
-by a rank queue: a two-level bitmap of merge ranks, whose buckets hold positions of a linked list.
+Texts are split into pre-tokens by character class with numpy.  Distinct pre-tokens are merged by a
+rank queue: a two-level bitmap of merge ranks, whose buckets hold positions of a linked list.
 Find-first-set picks the next rank and stale entries are skipped, so a pre-token of n bytes takes
-about n queue steps, however long it is.  A fixed-size cache keeps the ids of frequent pre-tokens.
+about n queue steps, however long it is.  Short pre-tokens of a batch share one queue, whose steps are
+numpy operations.  A table of fixed size keeps the ids of frequent pre-tokens.
 
 Token ids travel as packed little-endian unsigned 32-bit integers.
 
@@ -17,8 +18,9 @@ import base64
 import json
 import os
 import unicodedata
+from collections.abc import Iterator
 from functools import lru_cache
-from heapq import heapify, heappop, heappush
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,8 @@ _SPACE, _LETTER, _NUMBER, _OTHER = range(4)
 _WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 CACHE_SLOTS = 1 << 20
 POOL_IDS = 1 << 23
+BATCH_BYTES = 1 << 25
+LONG = 256
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -160,48 +164,182 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-class Encoder:
-    """Encodes chunks of texts; keeps the ids of recent pre-tokens in a table of fixed size."""
+class Merger:
+    """Merges many short pre-tokens at once with one shared rank queue."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
+        self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int64)
+        pairs = {}
+        for token, rank in ranks.items():
+            for cut in range(1, len(token)):
+                left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
+                if left is not None and right is not None:
+                    pairs[left << 20 | right] = rank
+        self.pairs = np.array(sorted(pairs), dtype=np.int64)
+        self.pair_ranks = np.array([pairs[k] for k in self.pairs.tolist()], dtype=np.int64)
+
+    def rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Merge rank of each pair of tokens, -1 where they do not merge."""
+        wanted = left << 20 | right
+        place = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
+        return np.where(self.pairs[place] == wanted, self.pair_ranks[place], -1)
+
+    def merge_all(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all pre-tokens in order, and the number of ids of each."""
+        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        owner = np.repeat(np.arange(len(pieces)), sizes)
+        ends = np.repeat(np.cumsum(sizes), sizes)
+        token = self.byte_ids[np.frombuffer(b"".join(pieces), dtype=np.uint8)]
+        n = len(token)
+        following, previous = np.arange(1, n + 1), np.arange(-1, n - 1)
+        previous[np.cumsum(sizes) - sizes] = -1
+        rank_at = np.full(n, -1)
+        pair = np.flatnonzero(following < ends)
+        rank_at[pair] = self.rank_of(token[pair], token[pair + 1])
+        buckets: dict[int, list[np.ndarray]] = {}
+        words: dict[int, int] = {}
+        top = 0
+
+        def push(positions: np.ndarray, ranks: np.ndarray) -> None:
+            nonlocal top
+            order = np.argsort(ranks, kind="stable")
+            positions, ranks = positions[order], ranks[order]
+            cuts = [0, *(np.flatnonzero(ranks[1:] != ranks[:-1]) + 1).tolist(), len(ranks)]
+            for r, a, b in zip(ranks[cuts[:-1]].tolist(), cuts, cuts[1:]):
+                if r in buckets:
+                    buckets[r].append(positions[a:b])
+                else:
+                    buckets[r] = [positions[a:b]]
+                    words[r >> 8] = words.get(r >> 8, 0) | 1 << (r & 255)
+                    top |= 1 << (r >> 8)
+
+        start = np.flatnonzero(rank_at >= 0)
+        if len(start):
+            push(start, rank_at[start])
+        while top:
+            high = (top & -top).bit_length() - 1
+            word = words[high]
+            rank = high << 8 | (word & -word).bit_length() - 1
+            found = buckets.pop(rank)
+            words[high] = word & (word - 1)
+            if not words[high]:
+                top &= top - 1
+            at = found[0] if len(found) == 1 else np.unique(np.concatenate(found))
+            at = at[rank_at[at] == rank]
+            if not len(at):
+                continue
+            if len(at) > 1:
+                own = owner[at]
+                later = np.flatnonzero(own[1:] == own[:-1]) + 1
+                if len(later):  # one merge for each pre-token at a time, the leftmost
+                    push(at[later], np.full(len(later), rank))
+                    at = np.delete(at, later)
+            middle = following[at]
+            end = following[middle]
+            token[at], token[middle] = rank, -1
+            following[at] = end
+            rank_at[at] = rank_at[middle] = -1
+            more = end < ends[at]
+            left, right = at[more], end[more]
+            previous[right] = left
+            before = previous[at]
+            has = before >= 0
+            left, right = np.concatenate([left, before[has]]), np.concatenate([right, at[has]])
+            if len(left):
+                ranks = self.rank_of(token[left], token[right])
+                rank_at[left] = ranks
+                valid = ranks >= 0
+                if valid.any():
+                    push(left[valid], ranks[valid])
+        alive = token >= 0
+        return token[alive], np.bincount(owner[alive], minlength=len(pieces))
+
+    def __call__(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """As ``merge_all``; whole tokens and very long pre-tokens go their own way."""
+        known = [[self.ranks[p]] if p in self.ranks else merge(p, self.ranks) if len(p) > LONG else None for p in pieces]
+        ids, sizes = self.merge_all([p for p, k in zip(pieces, known) if k is None])
+        if len(sizes) == len(pieces):
+            return ids, sizes
+        short = np.array([k is None for k in known])
+        counts = np.zeros(len(pieces), dtype=np.int64)
+        counts[short] = sizes
+        counts[~short] = [len(k) for k in known if k is not None]
+        out = np.empty(counts.sum(), dtype=np.int64)
+        from_short = np.repeat(short, counts)
+        out[from_short] = ids
+        out[~from_short] = [i for k in known if k is not None for i in k]
+        return out, counts
+
+
+class Encoder:
+    """Encodes text columns; keeps the ids of recent pre-tokens in a table of fixed size."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.merger = Merger(ranks)
         self.keys = np.zeros(CACHE_SLOTS, dtype=np.uint64)
         self.begin = np.zeros(CACHE_SLOTS, dtype=np.int64)
         self.length = np.zeros(CACHE_SLOTS, dtype=np.int64)
         self.pool = np.zeros(POOL_IDS, dtype=np.uint32)
         self.used = 0
 
-    def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """All ids in order, and the position of each text's first id (with the total at the end)."""
-        starts = pre_tokens(texts)
-        ends = np.append(starts[1:], len(texts.data))
-        if not len(starts):
-            return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
-        if self.used + len(texts.data) > len(self.pool):
+    def slots(self, key: np.ndarray) -> np.ndarray:
+        return (key >> np.uint64(65 - CACHE_SLOTS.bit_length())).astype(np.int64)
+
+    def encode(self, column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """Yield (first row, last row + 1, ids, position of each text's first id) for parts of the column."""
+        waiting, size = [], 0
+        for part in chunks(column):
+            waiting.append(part)
+            size += len(part[2].data)
+            if size >= BATCH_BYTES:
+                yield from self._encode(waiting)
+                waiting, size = [], 0
+        if waiting:
+            yield from self._encode(waiting)
+
+    def _encode(self, parts: list[tuple[int, int, Texts]]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        split, new_keys, new_pieces = [], [], []
+        for _, _, texts in parts:
+            starts = pre_tokens(texts)
+            ends = np.append(starts[1:], len(texts.data))[:len(starts)]
+            key = texts.hash_spans(starts, ends)
+            split.append((starts, key))
+            missing = np.flatnonzero(self.keys[self.slots(key)] != key)
+            found, first = np.unique(key[missing], return_index=True)
+            sample, raw = missing[first], texts.data.tobytes()
+            new_keys.append(found)
+            new_pieces += [raw[a:b] for a, b in zip(starts[sample].tolist(), ends[sample].tolist())]
+        fresh, first = np.unique(np.concatenate(new_keys), return_index=True)
+        ids, sizes = self.merger([new_pieces[i] for i in first.tolist()])
+        if self.used + len(ids) > len(self.pool):
+            # Ids in use by this batch move to the front; the rest of the table is forgotten.
+            keep = [self.slots(key) for _, key in split]
+            slot = np.unique(np.concatenate([s[self.keys[s] == key] for s, (_, key) in zip(keep, split)]))
+            begin, length = self.begin[slot], self.length[slot]
+            at = np.cumsum(length) - length
+            kept = self.pool[np.arange(length.sum()) + np.repeat(begin - at, length)]
+            keys = self.keys[slot]
             self.keys[:] = 0
-            self.used = 0
-            if len(texts.data) > len(self.pool):
-                self.pool = np.zeros(len(texts.data), dtype=np.uint32)
-        key = texts.hash_spans(starts, ends)
-        slot = (key >> np.uint64(64 - CACHE_SLOTS.bit_length() + 1)).astype(np.int64)
-        begin, length = self.begin[slot], self.length[slot]
-        missing = np.flatnonzero(self.keys[slot] != key)
-        if len(missing):
-            _, first, inverse = np.unique(key[missing], return_index=True, return_inverse=True)
-            sample = missing[first]
-            raw = texts.data.tobytes()
-            found = [merge(raw[a:b], self.ranks) for a, b in zip(starts[sample].tolist(), ends[sample].tolist())]
-            sizes = np.fromiter(map(len, found), np.int64, len(found))
-            total = int(sizes.sum())
-            self.pool[self.used:self.used + total] = np.fromiter((i for ids in found for i in ids), np.uint32, total)
-            at = self.used + np.cumsum(sizes) - sizes
-            self.used += total
-            begin[missing], length[missing] = at[inverse], sizes[inverse]
-            self.keys[slot[sample]], self.begin[slot[sample]], self.length[slot[sample]] = key[sample], at, sizes
-        ids_before = np.zeros(len(starts) + 1, dtype=np.int64)
-        np.cumsum(length, out=ids_before[1:])
-        ids = self.pool[np.arange(ids_before[-1]) + np.repeat(begin - ids_before[:-1], length)]
-        return ids, ids_before[np.searchsorted(starts, texts.offsets)]
+            self.keys[slot], self.begin[slot] = keys, at
+            self.pool = np.zeros(max(POOL_IDS, len(kept) + len(ids)), dtype=np.uint32)
+            self.pool[:len(kept)] = kept
+            self.used = len(kept)
+        new_begin = self.used + np.cumsum(sizes) - sizes
+        self.pool[self.used:self.used + len(ids)] = ids
+        self.used += len(ids)
+        for (first_row, last_row, texts), (starts, key) in zip(parts, split):
+            slot = self.slots(key)
+            begin, length = self.begin[slot], self.length[slot]
+            missing = np.flatnonzero(self.keys[slot] != key)
+            place = np.searchsorted(fresh, key[missing])
+            begin[missing], length[missing] = new_begin[place], sizes[place]
+            before = np.zeros(len(starts) + 1, dtype=np.int64)
+            np.cumsum(length, out=before[1:])
+            out = self.pool[np.arange(before[-1]) + np.repeat(begin - before[:-1], length)]
+            yield first_row, last_row, out, before[np.searchsorted(starts, texts.offsets)]
+        slot = self.slots(fresh)
+        self.keys[slot], self.begin[slot], self.length[slot] = fresh, new_begin, sizes
 
 
 _encoders: dict[str, Encoder] = {}
@@ -228,8 +366,7 @@ def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
 
     def run(batch: pa.RecordBatch):
         work = encoder(vocabulary, shared.value)
-        for first, last, texts in chunks(batch.column(1)):
-            ids, offsets = work.encode(texts)
+        for first, last, ids, offsets in work.encode(batch.column(1)):
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).slice(first, last - first), packed(ids.astype("<u4"), offsets)], names=["doc_id", "ids"])
 
