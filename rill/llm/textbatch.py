@@ -11,7 +11,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from rill.session import ship_package
 
@@ -73,9 +74,12 @@ class Texts:
         prefix = self.prefix_hashes() if prefix is None else prefix
         return mix((prefix[ends] - prefix[starts]) * powers(_INVERSE, len(self.data) + 1)[starts])
 
-    def words(self) -> tuple[np.ndarray, np.ndarray]:
-        """Starts and ends of all words; no word crosses a document's end."""
-        inside = ~SPACE[self.data]
+    def words(self, between: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and ends of all words; no word crosses a document's end.
+
+        ``between`` marks the byte values that separate words.
+        """
+        inside = ~between[self.data]
         before = np.empty(len(inside) + 1, dtype=bool)
         before[0] = False
         before[1:] = inside
@@ -138,6 +142,52 @@ def repeated(keys: np.ndarray) -> np.ndarray:
     return out
 
 
+class HashTable:
+    """Rows of numbers under 64-bit keys, in a table of fixed size that forgets older keys."""
+
+    def __init__(self, width: int, slots: int = 1 << 19):
+        self.bits = np.uint64(65 - slots.bit_length())
+        self.keys = np.zeros(slots, dtype=np.uint64)
+        self.values = np.zeros((slots, width))
+
+    def lookup(self, keys: np.ndarray, compute: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """The row of each key; ``compute`` gets one position of every key that is not in the table."""
+        slot = (keys >> self.bits).astype(np.int64)
+        out = self.values[slot]
+        missing = np.flatnonzero(self.keys[slot] != keys)
+        if len(missing):
+            found, first, inverse = np.unique(keys[missing], return_index=True, return_inverse=True)
+            fresh = compute(missing[first])
+            out[missing] = fresh[inverse]
+            at = slot[missing[first]]
+            self.keys[at], self.values[at] = found, fresh
+        return out
+
+
+class KeySet:
+    """Positions of 64-bit keys in a fixed sorted list; a bitmap turns most strangers away."""
+
+    def __init__(self, keys: np.ndarray):
+        self.keys = np.sort(keys)
+        self.seen = np.zeros(1 << 22, dtype=bool)
+        self.seen[(keys >> np.uint64(42)).astype(np.int64)] = True
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """Index of each key in the sorted list, or the list's length if it is not there."""
+        out = np.full(len(keys), len(self.keys))
+        maybe = np.flatnonzero(self.seen[(keys >> np.uint64(42)).astype(np.int64)])
+        if len(maybe):
+            place = np.minimum(np.searchsorted(self.keys, keys[maybe]), len(self.keys) - 1)
+            hit = self.keys[place] == keys[maybe]
+            out[maybe[hit]] = place[hit]
+        return out
+
+
+def sample_where(key: str, share: str) -> Column:
+    """True for about ``share`` (an expression) of all keys; the same keys in every run."""
+    return F.expr(f"pmod(xxhash64({key}, 17), 1000000) < 1000000 * ({share})")
+
+
 def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
     """Apply a generator over Arrow batches; ships this package to the executors first."""
     ship_package(df.sparkSession)
