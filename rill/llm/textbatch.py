@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from rill.session import ship_package
 
 CHUNK_BYTES = 1 << 20
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -189,8 +190,14 @@ def sample_where(key: str, share: str) -> Column:
 
 
 def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
-    """Apply a generator over Arrow batches; ships this package to the executors first."""
-    ship_package(df.sparkSession)
+    """Apply a generator over Arrow batches; ships this package to the executors first.
+
+    Documents differ widely in length, so batches are bounded in bytes unless the session says otherwise.
+    """
+    spark = df.sparkSession
+    ship_package(spark)
+    if spark.conf.get(BATCH_LIMIT, None) in (None, str(2**31 - 1), f"{2**31 - 1}b"):
+        spark.conf.set(BATCH_LIMIT, str(1 << 23))
 
     def run(batches):
         for batch in batches:
