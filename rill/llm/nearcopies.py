@@ -31,6 +31,7 @@ WORDS = 5
 SKETCHES = 24
 PICKED = 5
 SIMILARITY = 0.8
+CELLS = 1 << 16
 
 
 def labelled_kmers(keys: np.ndarray, first_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -127,7 +128,7 @@ def distance(a: np.ndarray, b: np.ndarray, most: int) -> int:
                         np.bincount(np.searchsorted(values, b), minlength=len(values))).sum()
     if longest - common > most:
         return most + 1
-    band = max(8, len(b) - len(a))
+    band = max(8, len(b) - len(a), CELLS // longest)
     while True:
         band = min(band, most)
         found = _banded(a, b, band)
@@ -137,27 +138,31 @@ def distance(a: np.ndarray, b: np.ndarray, most: int) -> int:
 
 
 def _banded(a: np.ndarray, b: np.ndarray, band: int) -> int:
-    """Edit distance over paths that stay within ``band`` of the diagonal."""
-    if abs(len(a) - len(b)) > band:
+    """Edit distance over paths that stay within ``band`` of the diagonal, or ``band + 1`` if it is larger.
+
+    For each number of edits, every diagonal keeps the furthest word of ``a`` that it can reach.
+    """
+    n, m = len(a), len(b)
+    if abs(m - n) > band:
         return band + 1
-    width = 2 * band + 1
-    steps = np.arange(width)
-    padded = np.full(len(b) + 2 * width, -1, dtype=np.int32)
-    padded[width:width + len(b)] = b
-    far = 1 << 30
-    # Cell c of row i is column i + c - band.
-    row = np.where(steps >= band, steps - band, far)
-    for i, word in enumerate(a.tolist(), 1):
-        column = i - band
-        new = row + (padded[width + column - 1:width + column - 1 + width] != word)
-        new[:-1] = np.minimum(new[:-1], row[1:] + 1)
-        if column <= 0:
-            new[:-column] = far
-            new[-column] = i
-        row = np.minimum.accumulate(new - steps) + steps
-        if i % 64 == 0 and row.min() > band:
-            return band + 1
-    return int(row[len(b) - len(a) + band])
+    shift = np.arange(-band, band + 1)
+    padded = np.full(n + 1 + 2 * band + m, -1, dtype=np.int32)
+    padded[band:band + m] = b
+    beside = np.lib.stride_tricks.sliding_window_view(padded, n + 1)[:2 * band + 1]
+    stop = np.where(beside != np.append(a, -2), np.arange(n + 1, dtype=np.int32), np.int32(n))
+    stop = np.minimum.accumulate(stop[:, ::-1], axis=1)[:, ::-1]
+    most = np.minimum(n, m - shift)
+    least = np.maximum(0, -shift)
+    lines = np.arange(len(shift))
+    reach = np.full(len(shift) + 2, -1 << 30)
+    reach[band + 1] = stop[band, 0]
+    for edits in range(band + 1):
+        if reach[m - n + band + 1] >= n:
+            return edits
+        new = np.minimum(np.maximum(np.maximum(reach[1:-1], reach[2:]) + 1, reach[:-2]), most)
+        valid = new >= least
+        reach[1:-1] = np.where(valid, stop[lines, np.where(valid, new, 0)], -1 << 30)
+    return band + 1
 
 
 def verified(pairs: DataFrame) -> DataFrame:
