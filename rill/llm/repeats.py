@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rill.llm.textbatch import Texts, chunks, map_batches, mix
+from rill.llm.textbatch import Texts, chunks, map_batches, mix, whole_groups
 from rill.session import materialize
 from rill.sources.tables import read_table
 
@@ -212,17 +212,8 @@ def _union(spans: list[tuple[int, int]], low: int, high: int) -> list[tuple[int,
 def _sorted_stretches(stretches: DataFrame) -> DataFrame:
     """Repeated windows of each stretch; rows arrive with equal anchors together."""
     def run(batches):
-        held = None
-        for batch in _with_end(batches):
-            table = pa.Table.from_batches([b for b in (held, batch) if b is not None]).combine_chunks()
-            held = None
+        for table in whole_groups(batches, ["anchor"]):
             keys = table["anchor"].to_numpy()
-            if batch is not None and len(keys):
-                cut = int(np.flatnonzero(keys != keys[-1])[-1]) + 1 if keys[0] != keys[-1] else 0
-                held = table.slice(cut).combine_chunks().to_batches()[0]
-                table, keys = table.slice(0, cut), keys[:cut]
-            if not len(keys):
-                continue
             whole, copies, low, high = (table[c].to_pylist() for c in ("whole", "copies", "low", "high"))
             before = [b[::-1] for b in table["before"].to_pylist()]
             order, shared = deep_shallow_order(keys, table["after"].to_pylist())
@@ -241,11 +232,6 @@ def _sorted_stretches(stretches: DataFrame) -> DataFrame:
     return stretches.mapInArrow(run, "whole long, low long, high long")
 
 
-def _with_end(batches):
-    yield from batches
-    yield None
-
-
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """``doc_id`` and byte ranges (``start``, ``end``) covered by passages that also start elsewhere."""
     def find(batch: pa.RecordBatch):

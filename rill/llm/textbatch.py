@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -143,6 +144,25 @@ def repeated(keys: np.ndarray) -> np.ndarray:
     return out
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """Regroup a sorted stream of batches so that rows with equal keys are never parted."""
+    held = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
+        if not len(table):
+            continue
+        same = np.ones(len(table), dtype=bool)
+        for key in keys:
+            column = table[key]
+            same &= pc.equal(column, column[len(table) - 1]).to_numpy()
+        cut = len(table) - int(same[::-1].argmin()) if not same.all() else 0
+        held = table.slice(cut)
+        if cut:
+            yield table.slice(0, cut).combine_chunks()
+    if held is not None:
+        yield held.combine_chunks()
+
+
 class HashTable:
     """Rows of numbers under 64-bit keys, in a table of fixed size that forgets older keys."""
 
