@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -51,45 +52,24 @@ def parallelism(spark: SparkSession) -> int:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
+    """The shared folder for intermediate data: ``spark.checkpoint.dir``, else the session's warehouse."""
+    return (spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
-    Reads ``spark.checkpoint.dir`` from the session.  Only when it is unset
-    (local runs and tests) a fresh private folder is created and registered.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
-    if not root:
-        root = tempfile.mkdtemp(prefix="rill-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        try:
-            spark.sparkContext.setCheckpointDir(root)
-        except Exception:
-            pass
-    return root
+
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's path object and the file system that holds it."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place, place.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh sub-folder of the checkpoint root for one job's state or output."""
+    """A fresh folder below the shared root, removed when the application ends."""
     root = checkpoint_root(spark)
-    base = root[len("file:"):] if root.startswith("file:") else root
-    if "://" in base:
-        return f"{base.rstrip('/')}/{name}-{os.getpid()}-{next(_counter)}"
-    os.makedirs(base, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
-
-
-def _count():
-    n = 0
-    while True:
-        n += 1
-        yield n
-
-
-_counter = _count()
+    path = f"{root}/{name}-{uuid.uuid4().hex}"
+    place, files = _file_system(spark, path)
+    files.mkdirs(place)
+    files.deleteOnExit(place)
+    return path.removeprefix("file:") if "://" not in path else path.removeprefix("file://")
 
 
 _shipped: set[str] = set()
@@ -134,4 +114,12 @@ def materialize(df):
     spark = df.sparkSession
     path = scratch_path(spark, "stage")
     df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    stored = spark.read.parquet(path)
+    stored.staged_at = path
+    return stored
+
+
+def discard(stored) -> None:
+    """Remove a table that ``materialize`` wrote, once nothing reads it any more."""
+    place, files = _file_system(stored.sparkSession, stored.staged_at)
+    files.delete(place, True)
