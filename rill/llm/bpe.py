@@ -360,28 +360,25 @@ def packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
         None, pa.py_buffer(np.ascontiguousarray(offsets * width, dtype=np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
 
 
-def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """Token ids of every text: ``doc_id`` and ``ids`` (binary, little-endian unsigned 32-bit)."""
-    shared = docs.sparkSession.sparkContext.broadcast(read_ranks(vocabulary))
+def _encoding(spark: SparkSession, vocabulary: str):
+    """A function that turns a batch of ``doc_id`` and text into batches of ``doc_id`` and ids."""
+    shared = spark.sparkContext.broadcast(read_ranks(vocabulary))
 
     def run(batch: pa.RecordBatch):
         work = encoder(vocabulary, shared.value)
         for first, last, ids, offsets in work.encode(batch.column(1)):
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).slice(first, last - first), packed(ids.astype("<u4"), offsets)], names=["doc_id", "ids"])
-
-    return map_batches(docs.selectExpr("cast(doc_id as long) doc_id", "text"), run, "doc_id long, ids binary")
+    return run
 
 
-def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
-    """Add ``decoded``, the bytes that the ``ids`` of each row stand for."""
+def _decoding(spark: SparkSession, vocabulary: str):
+    """A function that adds the decoded bytes to a batch of ``doc_id`` and ids."""
     ranks = read_ranks(vocabulary)
     tokens = [b""] * (max(ranks.values()) + 1)
     for token, rank in ranks.items():
         tokens[rank] = token
-    table = np.frombuffer(b"".join(tokens), dtype=np.uint8)
-    ends = np.cumsum([len(t) for t in tokens])
-    shared = encoded.sparkSession.sparkContext.broadcast((table, ends))
+    shared = spark.sparkContext.broadcast((np.frombuffer(b"".join(tokens), dtype=np.uint8), np.cumsum([len(t) for t in tokens])))
 
     def run(batch: pa.RecordBatch):
         table, ends = shared.value
@@ -396,13 +393,37 @@ def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0)[rows], batch.column(1)[rows], packed(text, before[packed_ids.offsets // 4])],
                 names=["doc_id", "ids", "decoded"])
+    return run
+
+
+def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """Token ids of every text: ``doc_id`` and ``ids`` (binary, little-endian unsigned 32-bit)."""
+    return map_batches(docs.selectExpr("cast(doc_id as long) doc_id", "text"), _encoding(docs.sparkSession, vocabulary),
+                       "doc_id long, ids binary")
+
+
+def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
+    """Add ``decoded``, the bytes that the ``ids`` of each row stand for.
+
+    Store the ids first if they come straight from ``encode``; ``round_trip`` does both in one pass.
+    """
+    return map_batches(encoded.select("doc_id", "ids"), _decoding(encoded.sparkSession, vocabulary), "doc_id long, ids binary, decoded binary")
+
+
+def round_trip(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """Encode every text and decode its ids: ``doc_id``, ``ids`` and ``decoded``."""
+    to_ids, to_bytes = _encoding(docs.sparkSession, vocabulary), _decoding(docs.sparkSession, vocabulary)
+
+    def run(batch: pa.RecordBatch):
+        for ids in to_ids(batch):
+            yield from to_bytes(ids)
 
-    return map_batches(encoded.select("doc_id", "ids"), run, "doc_id long, ids binary, decoded binary")
+    return map_batches(docs.selectExpr("cast(doc_id as long) doc_id", "text"), run, "doc_id long, ids binary, decoded binary")
 
 
 def token_round_trip(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
     """Encode and decode the whole documents table; digests of ids and of decoded bytes per document."""
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    decoded = decode(encode(read_table(spark, folder, "documents"), vocabulary), vocabulary)
-    return decoded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
-                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    return round_trip(read_table(spark, folder, "documents"), vocabulary).select(
+        "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 import tiktoken
 
-from rill.llm.bpe import decode, encode, merge, read_ranks
+from rill.llm.bpe import decode, encode, merge, read_ranks, round_trip
+from rill.session import materialize
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -26,7 +27,9 @@ def test_ids_and_round_trip(documents, odd_texts, name):
     signs = ["'", "'s", "'ll", "'re", " ", "  ", "\n", "\t", " ", "a", "the", "ing", "É", "ß", "12", "٣", "!?", "漢字", "🙂", "é", "<|endoftext|>"]
     texts = odd_texts + ["".join(rng.choice(signs) for _ in range(rng.randint(1, 60))) for _ in range(500)]
     docs = documents(texts)
-    for r in decode(encode(docs, path(name)), path(name)).collect():
+    rows = round_trip(docs, path(name)).collect()
+    assert sorted(rows) == sorted(decode(materialize(encode(docs, path(name))), path(name)).collect())
+    for r in rows:
         text = texts[r.doc_id] or ""
         assert np.frombuffer(bytes(r.ids), "<u4").tolist() == other.encode_ordinary(text), repr(text)
         assert bytes(r.decoded) == text.encode()
