@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rill.llm.textbatch import Texts, chunks, map_batches, mix, whole_groups
-from rill.session import materialize
+from rill.session import discard, materialize
 from rill.sources.tables import read_table
 
 LENGTH = 200
@@ -255,6 +255,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     every = materialize(map_batches(docs, find, "anchor long, whole long, doc_id long, place long"))
     twice = every.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     some = materialize(every.join(twice, "anchor"))
+    discard(every)
     single = some.groupBy("whole").agg(F.min_by(F.struct("anchor", "doc_id", "place"), F.struct("doc_id", "place")).alias("one"),
                                        F.count("*").alias("copies"))
     wanted = (single.select("whole", "copies", "one.*").groupBy("doc_id")
