@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rill.llm.textbatch import map_batches
+from rill.session import materialize
 from rill.sources.tables import read_table
 
 BLOCK_ROWS = 4096
@@ -93,7 +94,7 @@ def top_k(candidates: DataFrame, queries: DataFrame, k: int) -> DataFrame:
                 pa.array(np.concatenate([score for _, score in found]))], names=["query_id", "vec_id", "score"])
 
     # Each row is a whole block, so this pairs blocks of queries with blocks of candidates, not vectors.
-    pairs = blocks(candidates, "block", BLOCK_ROWS).crossJoin(blocks(queries, "query", QUERY_ROWS))
+    pairs = materialize(blocks(candidates, "block", BLOCK_ROWS)).crossJoin(materialize(blocks(queries, "query", QUERY_ROWS)))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (map_batches(pairs, run, "query_id long, vec_id long, score long")
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
