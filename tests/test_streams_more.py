@@ -128,6 +128,23 @@ def test_timer_streams_on_small_cases(spark):
     assert sorted(r.fire_ts for r in _memory(every, "t_all", spark, "append").collect()) == [6000, 7000]
 
 
+def _one_batch_per_row(spark, rows, name):
+    folder = scratch_path(spark, name)
+    for i, (ts, vc) in enumerate(rows):
+        df = spark.createDataFrame([(i + 1, "s", ts, vc)], "seq long, id string, ts long, vc int").coalesce(1)
+        df.write.mode("append").parquet(folder)
+    return jobs.replay(spark, folder, df.schema)
+
+
+def test_due_timers_fire_before_later_rows(spark):
+    cancel = jobs.timer_alerts_stream(
+        _one_batch_per_row(spark, [(1000, 30), (20000, 15), (20001, 10), (90000, 1)], "t-due-cancel"), "cancel")
+    assert [r.fire_ts for r in _memory(cancel, "t_due_cancel", spark, "append").collect()] == [6000]
+    rising = jobs.timer_alerts_stream(
+        _one_batch_per_row(spark, [(1000, 10), (20000, 20), (20001, 5), (90000, 6)], "t-due-rise"), "rising")
+    assert 6000 in [r.fire_ts for r in _memory(rising, "t_due_rise", spark, "append").collect()]
+
+
 def test_delayed_alerts_fire_on_the_wall_clock(spark):
     import time
     stream = jobs.delayed_alerts_stream(_replay_rows(spark, [(1, 30), (2, 5)], "t-delay"), after_ms=200)
