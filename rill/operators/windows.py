@@ -50,7 +50,7 @@ def window_stats(df: DataFrame, key: str, time: Column, size: str, value: str, s
                  F.sum(v).cast("bigint").alias(f"sum_{value}"),
                  F.max(v).alias(f"max_{value}"),
                  F.min(v).alias(f"min_{value}"),
-                 F.min_by(seq, F.when(has, F.struct((-v).alias("v"), F.col(seq).alias("s")))).alias("max_seq"),
+                 F.min_by(seq, F.when(has, F.struct((-v.cast("bigint")).alias("v"), F.col(seq).alias("s")))).alias("max_seq"),
                  F.min_by(seq, F.when(has, F.struct(v.alias("v"), F.col(seq).alias("s")))).alias("min_seq"))
             .select(key, *_bounds(), "cnt", f"sum_{value}", f"max_{value}", f"min_{value}", "max_seq", "min_seq"))
 

@@ -8,7 +8,7 @@ same decoding functions, batch or streaming alike.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rill.functions.records import is_json_object, json_integer, json_string, parse_reading_text
@@ -53,8 +53,8 @@ def json_readings(messages: DataFrame, topic: str) -> DataFrame:
     """JSON key and value of each message: ``ok`` when the value is valid UTF-8
     holding one JSON object; ``key_id``, ``id``, ``ts`` and ``vc`` when their JSON
     types fit (a quoted number is not an integer)."""
-    value = F.try_parse_json(F.col("value").cast("string"))
-    key = F.try_parse_json(F.col("key").cast("string"))
+    value = _one_json_value("value")
+    key = _one_json_value("key")
     ok = F.coalesce(is_utf8("value"), F.lit(False)) & is_json_object(value)
     key_ok = F.coalesce(is_utf8("key"), F.lit(False)) & is_json_object(key)
     return (messages.where(F.col("topic") == topic)
@@ -66,6 +66,14 @@ def json_readings(messages: DataFrame, topic: str) -> DataFrame:
                     F.when(F.col("ok"), json_integer(F.col("_v"), "$.vc", "int")).alias("vc")))
 
 
+def _one_json_value(column: str) -> Column:
+    """The column's JSON value, or null if other text stands around or after it."""
+    text = F.col(column).cast("string")
+    in_list = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(in_list.isNotNull() & in_object.isNotNull(), F.try_parse_json(text))
+
+
 def drop_retries(messages: DataFrame) -> DataFrame:
     """Keep the first (smallest offset) of each set of copies within a partition.
 

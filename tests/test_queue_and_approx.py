@@ -164,3 +164,21 @@ def test_queue_windowed_word_counts(spark, data_root, folder):
             last, n = t, n + 1
         sessions.append((w, ts(start), n))
     assert got_rows(words.session_word_counts(spark, base)) == sorted(sessions)
+
+
+def test_json_value_must_stand_alone(spark):
+    # Made-up messages: one good object, then text after it, two objects, and an open one.
+    from rill.sources.queue import json_readings
+    good = '{"id":"a","ts":1,"vc":2}'
+    texts = [good, good + " x", good + good, good + "," + good, good[:-1]]
+    rows = [(None, t.encode(), "t", 0, i) for i, t in enumerate(texts)]
+    messages = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long")
+    assert [r.ok for r in json_readings(messages, "t").orderBy("offset").collect()] == [True, False, False, False, False]
+
+
+def test_window_stats_take_the_smallest_level(spark):
+    from pyspark.sql import functions as F
+    from rill.operators.windows import window_stats
+    df = spark.createDataFrame([(1, "a", -2**31), (2, "a", 5)], "seq long, id string, vc int")
+    row = window_stats(df, "id", F.timestamp_seconds(F.lit(0)), "5 seconds", "vc", "seq").first()
+    assert (row.max_vc, row.max_seq, row.min_vc, row.min_seq) == (5, 2, -2**31, 1)
