@@ -17,25 +17,26 @@ from rill.sources.tables import read_table
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a recognisable language."""
-    model = language.learn(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    return docs.join(language.predict(docs, model).where(f"lang_pred = '{language.UNKNOWN}'").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return language.recognised(docs, language.learn(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")))
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop very short and repetitive documents."""
-    return docs.join(repetition.repetition_report(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return repetition.without_repetitive(docs)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate class."""
-    return docs.join(nearcopies.near_duplicates(docs).where("doc_id = class_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Keep the document with the smallest id of each near-duplicate class.
+
+    Rows that share an id count as one document, of which one row stays; rows without an id go.
+    """
+    first = nearcopies.near_duplicates(docs).where("doc_id = class_id").select("doc_id")
+    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
 
 
 def no_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut out long passages that stand more than once; characters cut in half go too."""
-    kept = repeats.remove_repeats(docs).where("n_removed > 0").select("doc_id", F.try_validate_utf8("kept").alias("whole"), "kept")
-    text = F.when(F.col("kept").isNull(), F.col("text")).otherwise(F.coalesce("whole", F.regexp_replace(F.make_valid_utf8("kept"), "�", "")))
-    return (docs.join(kept, "doc_id", "left").withColumn("text", text)
+    """Cut out long passages that stand more than once."""
+    return (repeats.cut_repeats(docs)
             .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns))
 
 

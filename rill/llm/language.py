@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rill.llm.bpe import read_ranks
-from rill.llm.textbatch import HashTable, KeySet, Texts, chunks, map_batches, sample_where
+from rill.llm.textbatch import HashTable, KeySet, Texts, chunks, keep_texts, map_batches, sample_where
 from rill.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -147,42 +147,52 @@ def learn(docs: DataFrame, vocabulary: str, texts_per_language: int = 400) -> Mo
 _loaded: dict[int, tuple[Pieces, HashTable]] = {}
 
 
+def best_languages(texts: Texts, model: Model) -> tuple[np.ndarray, np.ndarray]:
+    """Most likely language of each text, and its share of the total probability."""
+    key = hash(model.chance.tobytes())
+    if key not in _loaded:
+        _loaded.clear()
+        _loaded[key] = Pieces(model.tokens), HashTable(len(model.languages))
+    pieces, known = _loaded[key]
+    names = np.array([*model.languages, UNKNOWN], dtype=object)
+    letters = texts.count(_LETTER[texts.data]) > 0
+    for i in np.flatnonzero(~letters & (texts.count(texts.data >= 0x80) > 0)).tolist():
+        raw = texts.data[texts.offsets[i]:texts.offsets[i + 1]].tobytes()
+        letters[i] = any(map(str.isalpha, raw.decode("utf-8", "replace")))
+    best, score = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
+    if model.languages and len(texts.data):
+        starts, ends = texts.words()
+        value = known.lookup(texts.hash_spans(starts, ends),
+                             lambda at: log_chances(texts, starts[at], ends[at], pieces, model.chance))
+        total = np.zeros((len(starts) + 1, len(model.languages)))
+        np.cumsum(value, axis=0, out=total[1:])
+        at = np.searchsorted(starts, texts.offsets)
+        likely = total[at[1:]] - total[at[:-1]]
+        share = np.exp(likely - likely.max(axis=1, keepdims=True))
+        share /= share.sum(axis=1, keepdims=True)
+        best[letters] = share.argmax(axis=1)[letters]
+        score[letters] = share.max(axis=1)[letters]
+    return names[best], score
+
+
 def predict(docs: DataFrame, model: Model) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score``, the share of the best language in the total probability."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    schema = "doc_id long, lang_pred string, score double"
 
     def run(batch: pa.RecordBatch):
-        model = shared.value
-        key = hash(model.chance.tobytes())
-        if key not in _loaded:
-            _loaded.clear()
-            _loaded[key] = Pieces(model.tokens), HashTable(len(model.languages))
-        pieces, known = _loaded[key]
-        names = np.array([*model.languages, UNKNOWN], dtype=object)
         for first, last, texts in chunks(batch.column(1)):
-            letters = texts.count(_LETTER[texts.data]) > 0
-            for i in np.flatnonzero(~letters & (texts.count(texts.data >= 0x80) > 0)).tolist():
-                raw = texts.data[texts.offsets[i]:texts.offsets[i + 1]].tobytes()
-                letters[i] = any(map(str.isalpha, raw.decode("utf-8", "replace")))
-            best, score = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
-            if model.languages and len(texts.data):
-                starts, ends = texts.words()
-                value = known.lookup(texts.hash_spans(starts, ends),
-                                     lambda at: log_chances(texts, starts[at], ends[at], pieces, model.chance))
-                total = np.zeros((len(starts) + 1, len(model.languages)))
-                np.cumsum(value, axis=0, out=total[1:])
-                at = np.searchsorted(starts, texts.offsets)
-                likely = total[at[1:]] - total[at[:-1]]
-                share = np.exp(likely - likely.max(axis=1, keepdims=True))
-                share /= share.sum(axis=1, keepdims=True)
-                best[letters] = share.argmax(axis=1)[letters]
-                score[letters] = share.max(axis=1)[letters]
+            best, score = best_languages(texts, shared.value)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(first, last - first), pa.array(names[best], pa.string()), pa.array(score)],
+                [batch.column(0).slice(first, last - first), pa.array(best, pa.string()), pa.array(score)],
                 names=["doc_id", "lang_pred", "score"])
 
-    return map_batches(docs.selectExpr("cast(doc_id as long) doc_id", "text"), run, schema)
+    return map_batches(docs.selectExpr("cast(doc_id as long) doc_id", "text"), run, "doc_id long, lang_pred string, score double")
+
+
+def recognised(docs: DataFrame, model: Model) -> DataFrame:
+    """The rows of ``docs`` whose text has a known language, in one pass and with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return keep_texts(docs, lambda texts: best_languages(texts, shared.value)[0] != UNKNOWN)
 
 
 def document_languages(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:

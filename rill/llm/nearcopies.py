@@ -3,10 +3,11 @@
 A document is a sequence of words, its k-mers are runs of five words, labelled by occurrence.  Each of several
 sketches takes the few labelled k-mers with the smallest hashes and keeps them in text order, so two
 documents agree on a sketch more often the smaller their edit distance.  Documents that agree on a sketch are
-compared with the smallest id among them; a banded alignment of words decides.  Connected links form a class.
+compared with the smallest id among them; a banded alignment of words decides.  Those that differ from it are
+compared among themselves in the same way, ``TURNS`` times in all.  Connected links form a class.
 
 Exact copies are joined before anything else, so a group of any size costs one comparison.  In a bucket of one
-sketch everything is compared with one document only; links that this misses are found in other buckets.
+sketch a document meets at most ``TURNS`` others; links that this misses are found in the buckets of other sketches.
 
 Defined cases: a text without words is a class of its own; equal texts share a class; an empty table gives
 an empty result; extra columns are ignored.
@@ -15,6 +16,7 @@ an empty result; extra columns are ignored.
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,7 @@ WORDS = 5
 SKETCHES = 24
 PICKED = 5
 SIMILARITY = 0.8
+TURNS = 3
 CELLS = 1 << 16
 
 
@@ -179,6 +182,21 @@ def verified(pairs: DataFrame) -> DataFrame:
     return map_batches(pairs.select("a", "b", "codes_a", "codes_b"), run, "a long, b long")
 
 
+def linked(keyed: DataFrame, words: DataFrame) -> DataFrame:
+    """Similar documents (``a``, ``b``) among those with a common ``key``.
+
+    Each turn compares a bucket's documents with the smallest id; those that differ from it stay for the next turn.
+    """
+    links = []
+    for _ in range(TURNS):
+        least = keyed.groupBy("key").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
+        compared = keyed.join(least, "key").where("doc_id > b").withColumnRenamed("doc_id", "a")
+        pairs = compared.select("a", "b").distinct()
+        links.append(materialize(verified(pairs.join(words.toDF("a", "codes_a"), "a").join(words.toDF("b", "codes_b"), "b"))))
+        keyed = materialize(compared.join(links[-1], ["a", "b"], "left_anti").selectExpr("a doc_id", "key"))
+    return reduce(DataFrame.union, links)
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``class_id``, the smallest id of the document's class."""
     table = materialize(word_codes(docs))
@@ -186,12 +204,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     member = materialize(table.select("doc_id", "digest", F.length("codes").alias("size")).join(copies, "digest", "left")
                          .selectExpr("doc_id", "if(size > 0, first, doc_id) first"))
     alone = table.join(member.where("doc_id = first").select("doc_id"), "doc_id", "left_semi")
-    keyed = alone.select("doc_id", F.explode("sketches").alias("key"))
-    leaders = keyed.groupBy("key").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1")
-    pairs = keyed.join(leaders, "key").where("doc_id > b").selectExpr("doc_id a", "b").distinct()
-    words = table.select("doc_id", "codes")
-    links = verified(pairs.join(words.toDF("a", "codes_a"), "a").join(words.toDF("b", "codes_b"), "b"))
-    classes = components(links)
+    classes = components(linked(alone.select("doc_id", F.explode("sketches").alias("key")), table.select("doc_id", "codes")))
     return (member.join(classes, member["first"] == classes["member"], "left")
             .select("doc_id", F.coalesce("component", "first").alias("class_id")))
 

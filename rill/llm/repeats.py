@@ -267,28 +267,55 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     return some.join(windows, "whole").select("doc_id", (at - F.col("high")).alias("start"), (at - F.col("low") + LENGTH).alias("end"))
 
 
+def _with_ranges(docs: DataFrame) -> DataFrame:
+    """All columns of ``docs``, then the list of ranges to cut out of each text."""
+    ranges = repeated_ranges(docs.selectExpr("cast(doc_id as long) doc_id", "text"))
+    name = max(docs.columns, key=len) + "_ranges"  # longer than every other name, so it clashes with none
+    lists = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias(name))
+    return docs.join(lists, "doc_id", "left").select(*docs.columns, name)
+
+
+def _cut(text: str | None, ranges: list[dict]) -> tuple[bytes, int, int]:
+    """What remains of a text in bytes, its length before, and the number of parts cut out."""
+    raw = (text or "").encode()
+    spans = _union([(r["start"], r["end"] - 1) for r in ranges], 0, len(raw))
+    edges = [0, *(e for a, b in spans for e in (a, b + 1)), len(raw)]
+    return b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2])), len(raw), len(spans)
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept``, the bytes that remain."""
-    docs = docs.selectExpr("cast(doc_id as long) doc_id", "text")
-
     def cut(batch: pa.RecordBatch):
         out = []
         for doc_id, text, ranges in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
-            raw = (text.as_py() or "").encode()
-            spans = _union([(r["start"], r["end"] - 1) for r in ranges or []], 0, len(raw))
-            edges = [0, *(e for a, b in spans for e in (a, b + 1)), len(raw)]
-            kept = b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2]))
-            out.append((doc_id, len(raw), len(raw) - len(kept), len(spans), kept))
+            kept, size, parts = _cut(text.as_py(), ranges or [])
+            out.append((doc_id, size, size - len(kept), parts, kept))
         if out:
             kinds = [pa.int64()] * 4 + [pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)],
                                              names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    ranges = repeated_ranges(docs).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
-    return map_batches(docs.join(ranges, "doc_id", "left").select("doc_id", "text", "ranges"), cut,
+    return map_batches(_with_ranges(docs.selectExpr("cast(doc_id as long) doc_id", "text")), cut,
                        "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
+def cut_repeats(docs: DataFrame) -> DataFrame:
+    """The documents with all columns, and repeated passages cut out of ``text``; characters cut in half go too.
+
+    Texts without repeated passages, null ones included, stay as they are.
+    """
+    at = docs.columns.index("text")
+
+    def cut(batch: pa.RecordBatch):
+        texts = [text.as_py() if ranges is None else _cut(text.as_py(), ranges)[0].decode("utf-8", "ignore")
+                 for text, ranges in zip(batch.column(at), batch.column(batch.num_columns - 1).to_pylist())]
+        columns = batch.columns[:-1]
+        columns[at] = pa.array(texts, batch.column(at).type)
+        yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names[:-1])
+
+    return map_batches(_with_ranges(docs), cut, docs.schema)
+
+
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of every document without repeated passages, as counts and a digest."""
     return remove_repeats(read_table(spark, folder, "documents")).select(

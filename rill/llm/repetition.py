@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from rill.llm.textbatch import Texts, chunks, map_batches, mix, repeated
+from rill.llm.textbatch import Texts, chunks, keep_texts, map_batches, mix, repeated
 from rill.sources.tables import read_table
 
 _SYMBOL = np.zeros(256, dtype=bool)
@@ -109,6 +109,16 @@ def measure(texts: Texts, rules: Rules) -> dict[str, np.ndarray]:
     return out
 
 
+def verdicts(m: dict[str, np.ndarray], rules: Rules) -> tuple[np.ndarray, np.ndarray]:
+    """From the counts of ``measure``: texts that fail the base rules, and texts with too much in repeated lines or n-grams."""
+    base = (m["n_words"] < rules.min_words) | (100 * m["n_repeat_words"] > rules.max_repeat_percent * m["n_words"])
+    total = np.maximum(m["word_chars"], 1)
+    bad = m["dup_line_chars"] > rules.max_line_share * total
+    for n, share in rules.ngram_share.items():
+        bad |= m[f"ngram_{n}"] > share * total
+    return base, bad
+
+
 def repetition_report(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Repetition counts and verdict of every document (columns ``doc_id`` and ``text``).
 
@@ -121,11 +131,7 @@ def repetition_report(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     def judge(batch: pa.RecordBatch):
         for first, last, texts in chunks(batch.column(1)):
             m = measure(texts, rules)
-            base = (m["n_words"] < rules.min_words) | (100 * m["n_repeat_words"] > rules.max_repeat_percent * m["n_words"])
-            total = np.maximum(m["word_chars"], 1)
-            bad = m["dup_line_chars"] > rules.max_line_share * total
-            for n in lengths:
-                bad |= m[f"ngram_{n}"] > rules.ngram_share[n] * total
+            base, bad = verdicts(m, rules)
             shares = np.stack([m[f"ngram_{n}"] for n in lengths], axis=1).ravel() if lengths else np.zeros(0, np.int64)
             spans = pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * len(lengths), pa.array(shares))
             yield pa.RecordBatch.from_arrays([
@@ -137,6 +143,11 @@ def repetition_report(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     return map_batches(docs.selectExpr("cast(doc_id as long) doc_id", "text"), judge, SCHEMA)
 
 
+def without_repetitive(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """The rows of ``docs`` that the report would keep, in one pass and with all their columns."""
+    return keep_texts(docs, lambda texts: ~np.logical_or(*verdicts(measure(texts, rules), rules)))
+
+
 def document_repetition(spark: SparkSession, folder: str) -> DataFrame:
     """Repetition report over the whole documents table."""
     return repetition_report(read_table(spark, folder, "documents"))

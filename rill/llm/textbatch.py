@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rill.session import ship_package
 
@@ -209,7 +210,7 @@ def sample_where(key: str, share: str) -> Column:
     return F.expr(f"pmod(xxhash64({key}, 17), 1000000) < 1000000 * ({share})")
 
 
-def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
+def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str | StructType) -> DataFrame:
     """Apply a generator over Arrow batches; ships this package to the executors first.
 
     Documents differ widely in length, so batches are bounded in bytes unless the session says otherwise.
@@ -224,3 +225,14 @@ def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], Iterable[pa.
             yield from function(batch)
 
     return df.mapInArrow(run, schema)
+
+
+def keep_texts(docs: DataFrame, wanted: Callable[[Texts], np.ndarray]) -> DataFrame:
+    """The rows of ``docs``, with all columns, whose ``text`` is marked by ``wanted``; needs no join and no shuffle."""
+    at = docs.columns.index("text")
+
+    def run(batch: pa.RecordBatch):
+        for first, last, texts in chunks(batch.column(at)):
+            yield batch.slice(first, last - first).filter(pa.array(wanted(texts)))
+
+    return map_batches(docs, run, docs.schema)
