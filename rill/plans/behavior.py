@@ -7,13 +7,11 @@ resent copies count again.  ``ts`` is epoch seconds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rill.functions.time import format_utc
 from rill.operators import aggregates as agg
-from rill.operators.lateness import lateness_class
-from rill.operators.scan import with_seen
 from rill.session import use_utc
 from rill.sources.tables import behavior
 
@@ -22,23 +20,29 @@ HALF_HOUR = "30 minutes"
 WATERMARK_DELAY_S = 3
 
 
-def sliding_page_view_counts(rows: DataFrame, size: str = HOUR, slide: str = HALF_HOUR,
-                             delay_s: int = WATERMARK_DELAY_S, slice_rows: int | None = None) -> DataFrame:
-    """Page views per sliding event-time window, dropping views that arrive after
-    their window closed (``seen >= window end + delay``).
+def sliding_page_view_counts(rows: DataFrame, size_s: int = 3600, slide_s: int = 1800,
+                             delay_s: int = WATERMARK_DELAY_S) -> DataFrame:
+    """Page views per sliding event-time window (``size_s`` a multiple of ``slide_s``), dropping
+    views that arrive after their window closed.
 
-    ``seen`` is the largest event time among earlier rows of any behaviour, so
-    every row advances event time even though only views are counted.
+    A window closes with the first row of any behaviour whose time reaches its end plus the delay.
+    That row's ``seq`` is found by aggregation, so the log itself is never sorted or shuffled.
     """
-    scanned = with_seen(rows.select("seq", "ts", "behavior"), order="seq", time="ts",
-                        slice_rows=slice_rows)
-    views = scanned.where(agg.is_page_view()).select(
-        F.window(F.timestamp_seconds("ts"), size, slide).alias("w"), "seen")
-    on_time = views.where(
-        lateness_class(F.col("seen"), F.unix_seconds(F.col("w.end")), delay_s) == F.lit("on_time"))
-    return (on_time.groupBy("w").agg(F.count(F.lit(1)).alias("pv"))
-            .select(format_utc("w.start").alias("window_start"),
-                    format_utc("w.end").alias("window_end"), "pv"))
+    ts = F.col("ts")
+    last = ts - F.pmod(ts, F.lit(slide_s))
+    ends = F.array(*[last + F.lit(size_s - back) for back in range(0, size_s, slide_s)])
+    views = rows.where(agg.is_page_view() & ts.isNotNull()).select("seq", F.explode(ends).alias("end"))
+    reached = ts - F.lit(delay_s)
+    passed = rows.where(ts.isNotNull()).select("seq", (reached - F.pmod(reached, F.lit(slide_s))).alias("end"))
+    firsts = (passed.unionByName(views.select(F.lit(None).cast("long").alias("seq"), "end"))
+              .groupBy("end").agg(F.min("seq").alias("seq")))
+    # One row per slide of the log's time span (17,520 a year by default): small enough for one window and a broadcast.
+    closing = firsts.select("end", F.min("seq").over(Window.orderBy(F.desc("end"))).alias("closed_by"))
+    return (views.join(F.broadcast(closing), "end")
+            .where(F.col("closed_by").isNull() | (F.col("seq") <= F.col("closed_by")))
+            .groupBy("end").agg(F.count(F.lit(1)).alias("pv"))
+            .select(format_utc(F.timestamp_seconds(F.col("end") - F.lit(size_s))).alias("window_start"),
+                    format_utc(F.timestamp_seconds("end")).alias("window_end"), "pv"))
 
 
 def sliding_page_views(spark: SparkSession, base_dir: str) -> DataFrame:
