@@ -55,9 +55,9 @@ def key_by(df: DataFrame, key: Column, name: str = "key", partitions: int | None
     return keyed.repartition(partitions, name) if partitions else keyed.repartition(name)
 
 
-def shuffle_rows(df: DataFrame, partitions: int) -> DataFrame:
-    """Spread rows evenly over ``partitions`` partitions (round robin), unchanged."""
-    return df.repartition(partitions)
+def shuffle_rows(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Spread rows evenly (round robin), unchanged, over ``partitions`` or else the session's shuffle partitions."""
+    return df.repartition(partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def route(rules: Sequence[tuple[Column, str]], default: str) -> Column:

@@ -84,8 +84,8 @@ def key_by_parity(spark: SparkSession, base_dir: str) -> DataFrame:
     return transforms.key_by(r, parity, "parity").select("seq", "vc", "parity")
 
 
-def shuffle_rows(spark: SparkSession, base_dir: str, partitions: int = 8) -> DataFrame:
-    """All readings, unchanged, spread round-robin over ``partitions`` partitions."""
+def shuffle_rows(spark: SparkSession, base_dir: str, partitions: int | None = None) -> DataFrame:
+    """All readings, unchanged, spread round-robin over ``partitions`` (default: the session's shuffle partitions)."""
     r = readings(spark, base_dir).select("seq", "id", "ts", "vc", "ingest_ts", "source")
     return transforms.shuffle_rows(r, partitions)
 

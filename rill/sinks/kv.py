@@ -70,8 +70,9 @@ class KeyValueWriter:
         lengths: dict[str, int] = {}
         for r in records:
             if r["op"] == "RPUSH":
-                held = lengths.setdefault(r["key"], self.client.length(r["key"]))
-                if int(r["pos"]) <= held:
+                if r["key"] not in lengths:
+                    lengths[r["key"]] = self.client.length(r["key"])
+                if int(r["pos"]) <= lengths[r["key"]]:
                     continue
                 lengths[r["key"]] = int(r["pos"])
             commands.append((r["op"], r["key"], r.get("field"), r["value"]))
@@ -147,7 +148,10 @@ def index_documents(df: DataFrame, index: str, doc_id: str, doc: Column, seq: st
 
 
 class BulkIndexWriter:
-    """Sends documents as bulk request bodies (action line + document line)."""
+    """Sends documents as bulk request bodies (action line + document line).
+
+    A reply that lists rejected documents fails the task, so none is lost unnoticed.
+    """
 
     def __init__(self, client_factory: Callable[[], object]) -> None:
         self.client_factory = client_factory
@@ -161,7 +165,10 @@ class BulkIndexWriter:
         for r in records:
             lines.append(json.dumps({"index": {"_index": r["index"], "_id": r["doc_id"]}}))
             lines.append(r["doc"])
-        self.client.bulk("\n".join(lines) + "\n")
+        reply = self.client.bulk("\n".join(lines) + "\n") or {}
+        errors = [result["error"] for item in reply.get("items", []) for result in item.values() if "error" in result]
+        if errors:
+            raise RuntimeError(f"{len(errors)} of {len(records)} documents were rejected; the first: {errors[0]}")
 
     def close(self, error: BaseException | None) -> None:
         if self.client is not None:

@@ -10,8 +10,8 @@ from rill.operators.joins import branch_of, control_in_force
 from rill.plans import behavior, payments, sensors, words
 
 # Six readings of two sensors in arrival order: (seq, id, ts, vc).
-SIX = [(1, "sensor_1", 1, 10), (2, "sensor_1", 3, 30), (3, "sensor_1", 2, 50),
-       (4, "sensor_2", 4, 100), (5, "sensor_1", 5, 50), (6, "sensor_2", 6, 600)]
+SIX = [(1, "north", 7, 12), (2, "north", 9, 8), (3, "south", 3, 40),
+       (4, "north", 8, 25), (5, "south", 5, 40), (6, "north", 12, 25)]
 
 
 @pytest.fixture(scope="module")
@@ -26,19 +26,19 @@ def by_seq(df, *cols):
 @pytest.mark.parametrize("slice_rows", [None, 1])
 def test_rolling_examples(six, slice_rows):
     s = rolling.rolling_with_first(six, "id", "vc", "seq", "sum", slice_rows=slice_rows)
-    assert by_seq(s, "ts", "vc") == [(1, 10), (1, 40), (1, 90), (4, 100), (1, 140), (4, 700)]
+    assert by_seq(s, "ts", "vc") == [(7, 12), (7, 20), (3, 40), (7, 45), (3, 80), (7, 70)]
     m = rolling.rolling_with_first(six, "id", "vc", "seq", "max", slice_rows=slice_rows)
-    assert by_seq(m, "ts", "vc") == [(1, 10), (1, 30), (1, 50), (4, 100), (1, 50), (4, 600)]
+    assert by_seq(m, "ts", "vc") == [(7, 12), (7, 12), (3, 40), (7, 25), (3, 40), (7, 25)]
     latest = rolling.rolling_extreme_row(six, "id", "vc", "seq", ["ts", "vc"], True, True, slice_rows=slice_rows)
-    assert by_seq(latest, "best_ts", "best_vc") == [(1, 10), (3, 30), (2, 50), (4, 100), (5, 50), (6, 600)]
+    assert by_seq(latest, "best_ts", "best_vc") == [(7, 12), (7, 12), (3, 40), (8, 25), (5, 40), (12, 25)]
     earliest = rolling.rolling_extreme_row(six, "id", "vc", "seq", ["ts", "vc"], False, False, slice_rows=slice_rows)
-    assert by_seq(earliest, "best_ts") == [(1,), (1,), (1,), (4,), (1,), (4,)]
+    assert by_seq(earliest, "best_ts") == [(7,), (9,), (3,), (9,), (3,), (9,)]
     top = rolling.running_top_k3(six, "id", "vc", "seq", "top3", slice_rows=slice_rows)
-    assert by_seq(top, "top3") == [([10],), ([30, 10],), ([50, 30, 10],), ([100],), ([50, 50, 30],), ([600, 100],)]
+    assert by_seq(top, "top3") == [([12],), ([12, 8],), ([40],), ([25, 12, 8],), ([40, 40],), ([25, 25, 12],)]
     avg = rolling.running_average(six, "id", "vc", "seq", "a", slice_rows=slice_rows)
-    assert by_seq(avg, "a") == [(10.0,), (20.0,), (30.0,), (100.0,), (35.0,), (350.0,)]
+    assert by_seq(avg, "a") == [(12.0,), (10.0,), (40.0,), (15.0,), (40.0,), (17.5,)]
     high = rolling.consecutive_above(six, "id", "vc", "seq", 10, slice_rows=slice_rows)
-    assert [r.seq for r in high.orderBy("seq").collect()] == [3, 5, 6]
+    assert [r.seq for r in high.orderBy("seq").collect()] == [5, 6]
 
 
 def test_window_boundaries(spark):
@@ -130,3 +130,15 @@ def test_unmatched_sides_go_to_their_own_outputs(spark, data_root, tmp_path):
     write_routes(report, "status", str(tmp_path / "report"))
     folders = sorted(p.name for p in (tmp_path / "report").iterdir() if p.name.startswith("status="))
     assert folders == ["status=matched", "status=no_payment", "status=no_receipt"]
+
+
+def test_view_after_its_window_closed_is_dropped(spark):
+    """A row that is no view closes the first two windows; the view after it counts only in the open one."""
+    rows = [(1, 100, "pv"), (2, 3603, "cart"), (3, 200, "pv"), (4, 1900, "pv")]
+    counts = behavior.sliding_page_view_counts(spark.createDataFrame(rows, "seq long, ts long, behavior string"))
+    assert sorted((r.window_start[11:16], r.pv) for r in counts.collect()) == [("00:00", 1), ("00:30", 1), ("23:30", 1)]
+
+
+def test_flagship_shuffles_no_raw_rows(spark, data_root):
+    plan = behavior.sliding_page_views(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "hashpartitioning(seq" not in plan and "BroadcastHashJoin" in plan

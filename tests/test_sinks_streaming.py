@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from rill.functions.text import space_tokens
@@ -173,3 +174,14 @@ def test_upsert_stream_leaves_each_reading_once(spark, data_root):
     jobs.run_available(query)
     table = outputs.read_jdbc(spark, url, "READINGS").select(*[F.col(c.upper()).alias(c) for c in delivery.READINGS_COLUMNS])
     assert rows_of(table.collect()) == rows_of(readings.collect())
+
+
+def test_rejected_document_fails_the_write():
+    class Rejecting:
+        def bulk(self, body):
+            return {"errors": True, "items": [{"index": {"_id": "1", "status": 201}}, {"index": {"_id": "2", "error": "bad field"}}]}
+
+    writer = kv.BulkIndexWriter(Rejecting)
+    writer.open(0, 0)
+    with pytest.raises(RuntimeError, match="1 of 2 documents were rejected; the first: bad field"):
+        writer.send([{"index": "sensor", "doc_id": i, "doc": "{}"} for i in "12"])
