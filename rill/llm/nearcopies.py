@@ -3,11 +3,11 @@
 A document is a sequence of words, its k-mers are runs of five words, labelled by occurrence.  Each of several
 sketches takes the few labelled k-mers with the smallest hashes and keeps them in text order, so two
 documents agree on a sketch more often the smaller their edit distance.  Documents that agree on a sketch are
-compared with the smallest id among them; a banded alignment of words decides.  Those that differ from it are
-compared among themselves in the same way, ``TURNS`` times in all.  Connected links form a class.
+compared with the smallest id among them; a banded alignment of words decides.  Where documents that agree on a
+sketch are still in different classes, all pairs across these classes that share enough words in a row are aligned
+too, so no similar pair with a common sketch is left out.  Connected links form a class.
 
-Exact copies are joined before anything else, so a group of any size costs one comparison.  In a bucket of one
-sketch a document meets at most ``TURNS`` others; links that this misses are found in the buckets of other sketches.
+Exact copies are joined before anything else, so a group of any size costs one comparison.
 
 Defined cases: a text without words is a class of its own; equal texts share a class; an empty table gives
 an empty result; extra columns are ignored.
@@ -16,11 +16,10 @@ an empty result; extra columns are ignored.
 from __future__ import annotations
 
 import hashlib
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rill.llm.components import components
@@ -33,22 +32,22 @@ WORDS = 5
 SKETCHES = 24
 PICKED = 5
 SIMILARITY = 0.8
-TURNS = 3
+SHORT = 12
 CELLS = 1 << 16
 
 
-def labelled_kmers(keys: np.ndarray, first_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def labelled_kmers(keys: np.ndarray, first_word: np.ndarray, words: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all k-mers with their occurrence number, and each document's first k-mer.
 
-    A document with fewer than ``WORDS`` words has one k-mer, all its words.
+    A document with fewer than ``words`` words has one k-mer, all its words.
     """
     counts = np.diff(first_word)
-    sizes = np.where(counts > 0, np.maximum(counts - WORDS + 1, 1), 0)
+    sizes = np.where(counts > 0, np.maximum(counts - words + 1, 1), 0)
     first = np.concatenate([[0], np.cumsum(sizes)])
     doc = np.repeat(np.arange(len(counts)), sizes)
     start = first_word[doc] + np.arange(len(doc)) - first[doc]
-    grams = ngram_hashes(np.concatenate([keys, np.zeros(WORDS, np.uint64)]), WORDS)[start]
-    for d in np.flatnonzero((counts > 0) & (counts < WORDS)).tolist():
+    grams = ngram_hashes(np.concatenate([keys, np.zeros(words, np.uint64)]), words)[start]
+    for d in np.flatnonzero((counts > 0) & (counts < words)).tolist():
         grams[first[d]] = ngram_hashes(keys[first_word[d]:first_word[d + 1]], int(counts[d]))[0]
     own = grams ^ mix(doc.astype(np.uint64) + np.uint64(1))
     again = np.flatnonzero(repeated(own))
@@ -182,19 +181,70 @@ def verified(pairs: DataFrame) -> DataFrame:
     return map_batches(pairs.select("a", "b", "codes_a", "codes_b"), run, "a long, b long")
 
 
+def rare_runs(docs: DataFrame) -> DataFrame:
+    """Runs of words (``run``) by which similar documents of different classes must meet.
+
+    ``docs`` has ``doc_id``, ``class_id`` and ``codes``.  An edit changes at most as many runs as a run has words, so of two
+    similar documents' runs, sorted in any common order, the first ``needed`` have one in common.  Runs found in
+    the fewest classes come first.  Runs have three words, and two where a document is too short for that.
+    """
+    def run(batch: pa.RecordBatch):
+        codes = [np.frombuffer(v.as_py(), dtype="<u2") for v in batch.column(2)]
+        size = np.array([len(c) for c in codes], dtype=np.int64)
+        # The longest similar document decides how many edits there may be.
+        edits = ((1 - SIMILARITY) * np.floor(size / SIMILARITY + 1e-9) + 1e-9).astype(np.int64)
+        for words, rows in ((2, np.flatnonzero(size <= SHORT / SIMILARITY)), (3, np.flatnonzero(size >= SHORT))):
+            if not len(rows):
+                continue
+            keys = mix(np.concatenate([codes[i] for i in rows]).astype(np.uint64) + np.uint64(words << 16))
+            runs, first = labelled_kmers(keys, np.concatenate([[0], np.cumsum(size[rows])]), words)
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0).take(pa.array(rows)), batch.column(1).take(pa.array(rows)), pa.array(size[rows]),
+                pa.array(np.full(len(rows), words)), pa.array(edits[rows] * words + 1 - np.diff(first)),
+                pa.ListArray.from_arrays(first.astype(np.int32), pa.array(runs.view(np.int64))),
+            ], names=["doc_id", "class_id", "size", "words", "spare", "runs"])
+
+    table = map_batches(docs.select("doc_id", "class_id", "codes"), run,
+                        "doc_id long, class_id long, size long, words long, spare long, runs array<long>")
+    held = materialize(table.withColumn("run", F.explode("runs")).drop("runs"))
+    spread = held.select("run", "class_id").distinct().groupBy("run").agg(F.count("*").alias("spread")).where("spread > 1")
+    own = Window.partitionBy("doc_id", "words")
+    # Runs of a single class come before all others; they need no row to be counted.
+    return (held.join(spread, "run")
+            .withColumn("after", F.count("*").over(own) - F.row_number().over(own.orderBy("spread", "run")))
+            .where("after + spare >= 0").select("doc_id", "class_id", "size", "run"))
+
+
+def across(docs: DataFrame) -> DataFrame:
+    """All pairs (``a``, ``b``) of documents in different classes that can be similar by their lengths and runs."""
+    held = materialize(rare_runs(docs))
+    classes = held.select("run", "class_id").distinct()
+    meet = classes.toDF("run", "class_a").join(classes.toDF("run", "class_b"), "run").where("class_a > class_b")
+    return (meet.join(held.toDF("a", "class_a", "size_a", "run"), ["run", "class_a"])
+            .join(held.toDF("b", "class_b", "size_b", "run"), ["run", "class_b"])
+            .where(f"least(size_a, size_b) >= {SIMILARITY} * greatest(size_a, size_b) - 1e-6").select("a", "b").distinct())
+
+
 def linked(keyed: DataFrame, words: DataFrame) -> DataFrame:
-    """Similar documents (``a``, ``b``) among those with a common ``key``.
+    """Links (``a``, ``b``) that connect all similar documents with a common ``key``.
 
-    Each turn compares a bucket's documents with the smallest id; those that differ from it stay for the next turn.
+    A bucket's documents are first compared with its smallest id.  Where that leaves several classes in a bucket, every
+    pair of its documents from different classes that can be similar is compared too.
     """
-    links = []
-    for _ in range(TURNS):
-        least = keyed.groupBy("key").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
-        compared = keyed.join(least, "key").where("doc_id > b").withColumnRenamed("doc_id", "a")
-        pairs = compared.select("a", "b").distinct()
-        links.append(materialize(verified(pairs.join(words.toDF("a", "codes_a"), "a").join(words.toDF("b", "codes_b"), "b"))))
-        keyed = materialize(compared.join(links[-1], ["a", "b"], "left_anti").selectExpr("a doc_id", "key"))
-    return reduce(DataFrame.union, links)
+    def similar(pairs: DataFrame) -> DataFrame:
+        return materialize(verified(pairs.join(words.toDF("a", "codes_a"), "a").join(words.toDF("b", "codes_b"), "b")))
+
+    least = keyed.groupBy("key").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
+    compared = materialize(keyed.join(least, "key").where("doc_id > b").withColumnRenamed("doc_id", "a"))
+    pairs = materialize(compared.select("a", "b").distinct())
+    classes = materialize(components(similar(pairs)))
+    parted = (pairs.join(classes.toDF("a", "class_a"), "a", "left").join(classes.toDF("b", "class_b"), "b", "left")
+              .where("coalesce(class_a, a) <> coalesce(class_b, b)").select("a", "b"))
+    mixed = compared.join(compared.join(parted, ["a", "b"], "left_semi").select("key").distinct(), "key", "left_semi")
+    open_docs = (mixed.select("a").union(mixed.select("b")).distinct().toDF("doc_id").join(words, "doc_id")
+                 .join(classes.toDF("doc_id", "class_id"), "doc_id", "left")
+                 .withColumn("class_id", F.coalesce("class_id", "doc_id")))
+    return classes.where("member <> component").toDF("a", "b").union(similar(across(open_docs)))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
