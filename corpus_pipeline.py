@@ -26,17 +26,22 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate class.
+    """Keep one row of each near-duplicate class, that with the smallest id.
 
-    Rows that share an id count as one document, of which one row stays; rows without an id go.
+    Only texts decide: rows that share an id or have none stay if no other row is like them.
     """
-    first = nearcopies.near_duplicates(docs).where("doc_id = class_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    # The table is stored first, so a row has the same key whenever it is read.
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
+    classes = nearcopies.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).toDF("_row", "class_id")
+    first = (rows.select("_row", "doc_id").join(classes, "_row").groupBy("class_id")
+             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")).select("first._row"))
+    return rows.join(first, "_row", "left_semi").select(docs.columns)
 
 
 def no_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut out long passages that stand more than once."""
-    return (repeats.cut_repeats(docs)
+    """Cut out long passages that stand more than once, also where documents share an id or have none."""
+    rows = materialize(docs.withColumns({"_named": F.col("doc_id"), "doc_id": F.monotonically_increasing_id()}))
+    return (repeats.cut_repeats(rows).withColumn("doc_id", F.col("_named"))
             .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns))
 
 

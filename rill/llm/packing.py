@@ -177,7 +177,6 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int, end_id: int =
 
     def run(batch: pa.RecordBatch):
         work = encoder(vocabulary, shared.value)
-        doc_ids = batch.column(0).to_numpy(zero_copy_only=False)
         for first, last, ids, offsets in work.encode(batch.column(1)):
             full = np.full(len(ids) + last - first, end_id, dtype="<u4")
             full[np.arange(len(ids)) + np.repeat(np.arange(last - first), np.diff(offsets))] = ids
@@ -193,7 +192,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int, end_id: int =
             raw = memoryview(full).cast("B")
             sums = [zlib.crc32(raw[4 * a:4 * b]) for a, b in zip(at.tolist(), (at + length).tolist())]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x, pa.int64()) for x in (doc_ids[first:last][doc], piece, start, length, sums)],
+                [batch.column(0).take(pa.array(first + doc)), *(pa.array(x, pa.int64()) for x in (piece, start, length, sums))],
                 names=["doc_id", "piece", "start", "length", "ids_crc32"])
 
     return map_batches(docs.selectExpr("cast(doc_id as long) doc_id", "text"), run,

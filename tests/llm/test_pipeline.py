@@ -21,6 +21,7 @@ def documents(spark):
         (1, prose(1)), (2, prose(2)), (3, prose(2)), (4, prose(2) + " end"),
         (5, f"{prose(5)} {shared} é"), (6, f"{prose(6)} {shared} ü"),
         (7, "again and again " * 50), (8, None), (9, ""), (10, "12 34 !"), (1, prose(1)), (None, prose(11)),
+        (5, prose(12)), (None, f"{prose(13)} {shared} ö"),
     ]
     return spark.createDataFrame([(i, t, "en", None, len(t or ""), "x") for i, t in rows], SCHEMA)
 
@@ -32,13 +33,14 @@ def test_stages(spark):
         docs = spark.createDataFrame(stage(spark, docs, "").toArrow())
         assert docs.columns == [c.split()[0] for c in SCHEMA.split(", ")]
         ids.append(sorted((r.doc_id for r in docs.collect()), key=lambda i: i or 0))
-    assert ids == [[None, 1, 1, 2, 3, 4, 5, 6, 7], [None, 1, 1, 2, 3, 4, 5, 6], [1, 2, 5, 6], [1, 2, 5, 6]]
-    text = {r.doc_id: r.text for r in docs.collect()}
-    assert text[1] == prose(1) and text[2] == prose(2)
+    assert ids == [[None, None, 1, 1, 2, 3, 4, 5, 5, 6, 7], [None, None, 1, 1, 2, 3, 4, 5, 5, 6],
+                   [None, None, 1, 2, 5, 5, 6], [None, None, 1, 2, 5, 5, 6]]
     # The last letters share their first byte, so that byte is part of the passage and the rest of the letter goes too.
-    assert text[5] == prose(5) and text[6] == prose(6)
+    # Every unique text stays, also where its id is missing or belongs to another text as well.
+    assert sorted((r.doc_id or 0, r.text) for r in docs.collect()) == sorted(
+        [(0, prose(11)), (0, prose(13)), (1, prose(1)), (2, prose(2)), (5, prose(5)), (5, prose(12)), (6, prose(6))])
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, "")
-    assert {r.doc_id for r in packed.collect()} == {1, 2, 5, 6}
+    assert sorted(r.doc_id or 0 for r in packed.collect()) == [0, 0, 1, 2, 5, 5, 6]
 
 
 def test_empty_table(spark):
