@@ -70,12 +70,13 @@ class Pieces:
 
 @dataclass
 class Aligned:
-    """Some texts' measures, their groups written out, and their linked pairs (text, a << SHIFT | b)."""
+    """Some texts' measures, their groups written out, and their distinct linked pairs (text, a << SHIFT | b, times)."""
 
     measures: np.ndarray
     groups: list[bytes]
     text: np.ndarray
     pair: np.ndarray
+    times: np.ndarray
 
 
 def align(texts: list[str], a: np.ndarray, first_a: np.ndarray, b: np.ndarray, first_b: np.ndarray, spell_a: Spelling, spell_b: Spelling,
@@ -115,8 +116,11 @@ def align(texts: list[str], a: np.ndarray, first_a: np.ndarray, b: np.ndarray, f
     order[np.arange(len(b)) + a_upto[group_b] if n else slice(0, 0)] = b * len(AFTER) + np.where(last, 3, 2 * both[of_b == 1])
     written, at = numbers.spell(order)
     edges = at[np.concatenate([[0], np.cumsum(n_a + n_b)])].tolist()
+    pairs, place = np.unique(a[link_a] << SHIFT | b[link_b] if len(ends) else np.zeros(0, np.int64), return_inverse=True)
+    held, times = np.unique(text * max(len(pairs), 1) + place, return_counts=True)
+    text, place = np.divmod(held, max(len(pairs), 1))
     return Aligned(np.stack([n_a, n_b, groups, links], axis=1), [written[i:j] for i, j in zip(edges[:-1], edges[1:])],
-                   text, a[link_a] << SHIFT | b[link_b] if len(ends) else np.zeros(0, np.int64))
+                   text, pairs[place], times)
 
 
 _workers: dict[tuple[str, str], tuple] = {}
@@ -165,18 +169,20 @@ def blocks(texts: DataFrame, vocabulary: str, pieces: str) -> DataFrame:
     work = aligner(texts.sparkSession, vocabulary, pieces)
 
     def run(batch: pa.RecordBatch):
-        parts = list(work(batch.column(2)))
+        parts, groups = [], []
+        for part in work(batch.column(2)):
+            groups.append([hashlib.sha256(g).hexdigest() if g else "" for g in part.groups])
+            part.groups = []
+            parts.append(part)
         pairs, place = np.unique(np.concatenate([p.pair for p in parts]), return_inverse=True)
-        before = np.cumsum([0, *(len(p.groups) for p in parts)])
+        before = np.cumsum([0, *map(len, groups)])
         text = np.concatenate([p.text + first for p, first in zip(parts, before.tolist())])
-        held, times = np.unique(text * max(len(pairs), 1) + place, return_counts=True)
-        text, place = np.divmod(held, max(len(pairs), 1))
+        times = np.concatenate([p.times for p in parts])
         copies = batch.column(1).to_numpy()
         documents = np.zeros(len(pairs), dtype=np.int64)
         np.add.at(documents, place, copies[text])
-        groups = [hashlib.sha256(g).hexdigest() if g else "" for p in parts for g in p.groups]
         rows = {
-            "block": batch.column(0)[0].as_py(), "digests": batch.column(0).to_pylist(), "groups": groups,
+            "block": batch.column(0)[0].as_py(), "digests": batch.column(0).to_pylist(), "groups": list(chain.from_iterable(groups)),
             "measures": np.concatenate([p.measures for p in parts]).ravel(), "n_pairs": np.bincount(text, minlength=batch.num_rows),
             "links": np.stack([place, times]).astype("<i4").tobytes(), "pairs": pairs, "documents": documents}
         yield pa.RecordBatch.from_arrays([pa.array([v]) for v in rows.values()], names=list(rows))

@@ -132,10 +132,11 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                                                    (done["n"] + F.greatest(x["end"] - F.greatest(done["end"], x["start"]), F.lit(0))).alias("n")),
                           lambda done: done["n"])
 
-    # Many documents hold the same windows, so items are looked up once for each set of windows.
+    # Many documents hold the same windows, so items are looked up once for each set of windows.  The result is stored, which
+    # lets Spark split the documents that have the same set (most have none) over several tasks.
     named = (placed.select("words", F.xxhash64("window").alias("hit")).distinct().join(items, "words").select("hit", "item_id").distinct())
-    lists = (per_doc.where("size(hits) > 0").select("hits").distinct().withColumn("hit", F.explode("hits")).join(named, "hit")
-             .groupBy("hits").agg(F.array_sort(F.collect_set("item_id")).alias("items")))
+    lists = materialize(per_doc.where("size(hits) > 0").select("hits").distinct().withColumn("hit", F.explode("hits")).join(named, "hit")
+                        .groupBy("hits").agg(F.array_sort(F.collect_set("item_id")).alias("items")))
     return (per_doc.join(lists, "hits", "left").withColumn("row", F.explode(F.sequence(F.lit(1), F.col("rows"))))
             .select("doc_id", "n_words", covered.alias("n_hit"), "items"))
 
