@@ -7,7 +7,7 @@ resent copies count again.  ``ts`` is epoch seconds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rill.functions.time import format_utc
@@ -20,25 +20,32 @@ HALF_HOUR = "30 minutes"
 WATERMARK_DELAY_S = 3
 
 
-def sliding_page_view_counts(rows: DataFrame, size_s: int = 3600, slide_s: int = 1800,
-                             delay_s: int = WATERMARK_DELAY_S) -> DataFrame:
-    """Page views per sliding event-time window (``size_s`` a multiple of ``slide_s``), dropping
-    views that arrive after their window closed.
+def window_ends(size_s: int, slide_s: int) -> Column:
+    """The ends of all sliding windows that hold a row's ``ts``."""
+    last = F.col("ts") - F.pmod("ts", F.lit(slide_s))
+    return F.array(*[last + F.lit(size_s - back) for back in range(0, size_s, slide_s)])
+
+
+def closing_rows(rows: DataFrame, ends: DataFrame, slide_s: int, delay_s: int) -> DataFrame:
+    """For each window ``end``, the ``seq`` of the row that closes it (``closed_by``, null while it is open).
 
     A window closes with the first row of any behaviour whose time reaches its end plus the delay.
-    That row's ``seq`` is found by aggregation, so the log itself is never sorted or shuffled.
+    That row is found by aggregation, so the log itself is never sorted or shuffled.
     """
-    ts = F.col("ts")
-    last = ts - F.pmod(ts, F.lit(slide_s))
-    ends = F.array(*[last + F.lit(size_s - back) for back in range(0, size_s, slide_s)])
-    views = rows.where(agg.is_page_view() & ts.isNotNull()).select("seq", F.explode(ends).alias("end"))
-    reached = ts - F.lit(delay_s)
-    passed = rows.where(ts.isNotNull()).select("seq", (reached - F.pmod(reached, F.lit(slide_s))).alias("end"))
-    firsts = (passed.unionByName(views.select(F.lit(None).cast("long").alias("seq"), "end"))
+    reached = F.col("ts") - F.lit(delay_s)
+    passed = rows.where(F.col("ts").isNotNull()).select("seq", (reached - F.pmod(reached, F.lit(slide_s))).alias("end"))
+    firsts = (passed.unionByName(ends.select(F.lit(None).cast("long").alias("seq"), "end"))
               .groupBy("end").agg(F.min("seq").alias("seq")))
     # One row per slide of the log's time span (17,520 a year by default): small enough for one window and a broadcast.
-    closing = firsts.select("end", F.min("seq").over(Window.orderBy(F.desc("end"))).alias("closed_by"))
-    return (views.join(F.broadcast(closing), "end")
+    return firsts.select("end", F.min("seq").over(Window.orderBy(F.desc("end"))).alias("closed_by"))
+
+
+def sliding_page_view_counts(rows: DataFrame, size_s: int = 3600, slide_s: int = 1800,
+                             delay_s: int = WATERMARK_DELAY_S) -> DataFrame:
+    """Page views per sliding event-time window (``size_s`` a multiple of ``slide_s``), dropping
+    views that arrive after their window closed."""
+    views = rows.where(agg.is_page_view() & F.col("ts").isNotNull()).select("seq", F.explode(window_ends(size_s, slide_s)).alias("end"))
+    return (views.join(F.broadcast(closing_rows(rows, views, slide_s, delay_s)), "end")
             .where(F.col("closed_by").isNull() | (F.col("seq") <= F.col("closed_by")))
             .groupBy("end").agg(F.count(F.lit(1)).alias("pv"))
             .select(format_utc(F.timestamp_seconds(F.col("end") - F.lit(size_s))).alias("window_start"),

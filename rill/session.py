@@ -56,7 +56,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     return (spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
-def _file_system(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     """Hadoop's path object and the file system that holds it."""
     place = spark._jvm.org.apache.hadoop.fs.Path(path)
     return place, place.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -66,7 +66,7 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared root, removed when the application ends."""
     root = checkpoint_root(spark)
     path = f"{root}/{name}-{uuid.uuid4().hex}"
-    place, files = _file_system(spark, path)
+    place, files = file_system(spark, path)
     files.mkdirs(place)
     files.deleteOnExit(place)
     return path.removeprefix("file:") if "://" not in path else path.removeprefix("file://")
@@ -121,5 +121,5 @@ def materialize(df):
 
 def discard(stored) -> None:
     """Remove a table that ``materialize`` wrote, once nothing reads it any more."""
-    place, files = _file_system(stored.sparkSession, stored.staged_at)
+    place, files = file_system(stored.sparkSession, stored.staged_at)
     files.delete(place, True)
