@@ -93,6 +93,18 @@ def hot_items_top_n(spark: SparkSession, base_dir: str) -> DataFrame:
     return agg.windowed_top_n(views, "item_id", F.timestamp_seconds("ts"), HOUR, HALF_HOUR, 3)
 
 
+def item_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per viewed item: its viewers, those who bought it at or after their first view, and their share."""
+    rows = behavior(spark, base_dir)
+    first_view = F.min(F.when(agg.is_page_view(), F.col("ts")))
+    last_buy = F.max(F.when(F.col("behavior") == "buy", F.col("ts")))
+    # One row per item and user before items are counted, so a popular item brings no more than its users.
+    pairs = (rows.where(F.col("behavior").isin("pv", "buy")).groupBy("item_id", "user_id")
+             .agg(first_view.alias("viewed"), last_buy.alias("bought")).where(F.col("viewed").isNotNull()))
+    counts = pairs.groupBy("item_id").agg(F.count(F.lit(1)).alias("viewers"), F.count_if(F.col("bought") >= F.col("viewed")).alias("buyers"))
+    return counts.withColumn("rate", F.col("buyers") / F.col("viewers"))
+
+
 def approx_unique_visitors(spark: SparkSession, base_dir: str) -> DataFrame:
     """HyperLogLog estimate of distinct viewing users (1% standard error)."""
     views = behavior(spark, base_dir).where(agg.is_page_view())
@@ -161,3 +173,11 @@ SELECT make_timestamp(s * 1000000) AS window_start, make_timestamp((s + 3600) *
        CAST(rank AS INTEGER) AS rank, item_id, pv
 FROM r WHERE rank <= 3
 """
+
+ITEM_CONVERSION_SQL = """
+WITH v AS (SELECT item_id, user_id, min(ts) AS viewed FROM user_behavior WHERE behavior = 'pv' GROUP BY ALL),
+b AS (SELECT item_id, user_id, max(ts) AS bought FROM user_behavior WHERE behavior = 'buy' GROUP BY ALL)
+SELECT item_id, count(*) AS viewers, count(*) FILTER (bought >= viewed) AS buyers,
+       count(*) FILTER (bought >= viewed) / count(*) AS rate
+FROM v LEFT JOIN b USING (item_id, user_id) GROUP BY item_id
+"""

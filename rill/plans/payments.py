@@ -27,6 +27,24 @@ def reconcile_within_interval(spark: SparkSession, base_dir: str) -> DataFrame:
     return reconcile(order_log(spark, base_dir), receipt_log(spark, base_dir), within=RECEIPT_WINDOW_S)
 
 
+PAYMENT_LIMIT_S = 900
+
+
+def order_payment_timeouts(spark: SparkSession, base_dir: str, limit_s: int = PAYMENT_LIMIT_S) -> DataFrame:
+    """Orders created but not paid within 15 minutes, with the time of their late payment if there is one.
+
+    Time is up for an order once the log has reached a later time than its limit.
+    """
+    log = order_log(spark, base_dir)
+
+    def first(event: str):
+        return F.min(F.when(F.col("event_type") == event, F.col("event_time")))
+
+    orders = log.groupBy("order_id").agg(first("create").alias("created_at"), first("pay").alias("paid_at"))
+    due = F.col("created_at") + limit_s
+    return orders.where((due < log.agg(F.max("event_time")).scalar()) & (F.col("paid_at").isNull() | (F.col("paid_at") > due)))
+
+
 def unmatched_sides(report: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(payments without receipt, receipts without payment) from a status report."""
     return (report.where(F.col("status") == "no_receipt"), report.where(F.col("status") == "no_payment"))
@@ -52,3 +70,13 @@ SELECT tx_id, sum(p)::BIGINT AS pays, sum(r)::BIGINT AS receipts,
        AS status
 FROM u GROUP BY tx_id
 """
+
+ORDER_PAYMENT_TIMEOUTS_SQL = """
+WITH o AS (
+  SELECT order_id, min(event_time) FILTER (event_type = 'create') AS created_at,
+         min(event_time) FILTER (event_type = 'pay') AS paid_at
+  FROM order_events GROUP BY order_id)
+SELECT * FROM o
+WHERE created_at + 900 < (SELECT max(event_time) FROM order_events)
+  AND (paid_at IS NULL OR paid_at > created_at + 900)
+"""

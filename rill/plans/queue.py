@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from rill.functions.records import parse_reading_text
 from rill.operators.text import token_history
+from rill.sinks.outputs import write_routes
 from rill.sources import queue
+from rill.sources.files import host_lines
 from rill.sources.tables import queue_messages, sensor_lines
+from rill.streaming.jobs import run_available
 
 CSV_TOPIC = "sensor_csv"
 JSON_TOPIC = "sensor_json"
@@ -59,6 +62,32 @@ def good_readings(lines: DataFrame, text: str = "line") -> DataFrame:
     return parse_lines(lines, text).where("ok").drop("ok")
 
 
+INGESTED = "host string, id string, ts long, vc int, line string, route string"
+
+
+def ingest_files(spark: SparkSession, source: str, target: str, checkpoint: str | None = None) -> DataFrame:
+    """Write the lines in the collectors' files to ``target``: typed readings to route=readings, bad lines to route=quarantine.
+
+    With a ``checkpoint`` the folder is read as a stream, which takes only files it has not seen.  Returns all that ``target`` holds.
+    """
+    lines = host_lines(spark, source, streaming=checkpoint is not None)
+    good = F.col("ok")
+    rows = parse_lines(lines.withColumn("raw", F.col("line"))).select(
+        "host", "id", "ts", "vc", F.when(~good, F.col("raw")).alias("line"), F.when(good, "readings").otherwise("quarantine").alias("route"))
+    if checkpoint is None:
+        write_routes(rows, "route", target)
+    else:
+        run_available(write_routes(rows, "route", target, checkpoint))
+    return spark.read.schema(INGESTED).parquet(target)
+
+
+def ingest_report(ingested: DataFrame) -> DataFrame:
+    """Per host: lines read, good readings, rejected lines and the sum of the levels."""
+    good = F.col("route") == "readings"
+    return ingested.groupBy("host").agg(F.count(F.lit(1)).alias("lines"), F.count_if(good).alias("readings"),
+                                        F.count_if(~good).alias("rejected"), F.sum("vc").alias("total"))
+
+
 def strict_readings(parsed: DataFrame, line_id: str = "line_id") -> DataFrame:
     """Good readings only; the job fails at the first bad line."""
     return parsed.withColumn(

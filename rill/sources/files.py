@@ -24,6 +24,16 @@ def read_lines(spark: SparkSession, path: str, streaming: bool = False,
     return reader.text(path)
 
 
+def host_lines(spark: SparkSession, path: str, streaming: bool = False, files_per_trigger: int = 1000) -> DataFrame:
+    """``host`` and ``line`` of the text files that collectors drop into ``path``/host=<name>.
+
+    Only a line feed ends a line; a carriage return right before it is not part of the line.
+    """
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_trigger) if streaming else spark.read
+    lines = reader.schema("value string, host string").option("lineSep", "\n").text(path)
+    return lines.select(F.coalesce("host", F.lit("")).alias("host"), F.regexp_replace("value", "\\r\\z", "").alias("line"))
+
+
 def read_records(spark: SparkSession, path: str, schema: str, streaming: bool = False) -> DataFrame:
     """Headerless comma-separated records with a fixed schema.
 

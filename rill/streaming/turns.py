@@ -10,12 +10,15 @@ A batch that is repeated after a failure finds the same open rows and replaces i
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rill.session import file_system, scratch_path
+from rill.session import DEFAULT_CONF, file_system, parallelism, scratch_path
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
 def ranges(table: DataFrame, order: str, turns: int) -> list[DataFrame]:
@@ -40,6 +43,49 @@ def backfill(sources: Sequence[Sequence[DataFrame]], job: Callable[..., None]) -
         job(*(spark.readStream.schema(parts[0].schema).parquet(folder) for folder, parts in zip(folders, sources)))
 
 
+@contextmanager
+def stateful(spark: SparkSession) -> Iterator[None]:
+    """Settings with which a stateful stream starts: the state store that keyed processors need, and one state partition per core.
+
+    A stream keeps both for its whole life, so they don't follow the session's settings for batch jobs.
+    """
+    wanted = {STATE_STORE: DEFAULT_CONF[STATE_STORE], "spark.sql.shuffle.partitions": str(parallelism(spark))}
+    before = {key: spark.conf.get(key, None) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def append_available(stream: DataFrame, folder: str) -> dict:
+    """Append the stream's rows to the table ``folder``/rows until all that arrived is processed; returns the last progress report.
+
+    Started again with the same folder, it goes on from the saved state, and no row is written twice.
+    """
+    with stateful(stream.sparkSession):
+        query = (stream.writeStream.format("parquet").outputMode("append").option("path", f"{folder}/rows")
+                 .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
+    return query.lastProgress
+
+
+def send_available(stream: DataFrame, send: Callable[[DataFrame, int], None], folder: str) -> None:
+    """Pass each micro-batch and its number to ``send`` until all that arrived is processed.
+
+    A batch is passed again, with the same number, if the job fails before it is noted as done.
+    """
+    with stateful(stream.sparkSession):
+        query = (stream.writeStream.foreachBatch(send).option("checkpointLocation", f"{folder}/checkpoint")
+                 .trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
 class CarriedTable:
     """Results of a stream job, batch by batch, under ``folder``.
 
@@ -73,8 +119,7 @@ class CarriedTable:
 
     def run(self, stream: DataFrame) -> None:
         """Process everything that has arrived."""
-        (stream.writeStream.foreachBatch(self._advance).option("checkpointLocation", f"{self.folder}/checkpoint")
-         .trigger(availableNow=True).start().awaitTermination())
+        send_available(stream, self._advance, self.folder)
 
     def published(self) -> DataFrame:
         """All rows published so far."""
