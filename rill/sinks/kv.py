@@ -9,7 +9,6 @@ in pipelined batches through a client.  Clients only need ``execute(commands)``
 from __future__ import annotations
 
 import json
-import os
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -83,59 +82,6 @@ class KeyValueWriter:
             self.client.close()
 
 
-class FileKeyValueClient:
-    """A key-value store kept as files under a folder (one file per key).
-
-    For tests and local runs where no store server is available; it supports
-    the commands the sinks send.
-    """
-
-    def __init__(self, folder: str) -> None:
-        self.folder = folder
-        os.makedirs(folder, exist_ok=True)
-
-    def _path(self, key: str) -> str:
-        return os.path.join(self.folder, key.encode("utf-8").hex())
-
-    def _load(self, key: str, empty):
-        try:
-            with open(self._path(key), encoding="utf-8") as fh:
-                return json.load(fh)["data"]
-        except FileNotFoundError:
-            return empty
-
-    def _save(self, key: str, data) -> None:
-        with open(self._path(key), "w", encoding="utf-8") as fh:
-            json.dump({"key": key, "data": data}, fh)
-
-    def length(self, key: str) -> int:
-        return len(self._load(key, []))
-
-    def execute(self, commands: list[tuple]) -> None:
-        for op, key, field, value in commands:
-            if op == "SET":
-                self._save(key, value)
-            elif op == "RPUSH":
-                self._save(key, self._load(key, []) + [value])
-            elif op == "SADD":
-                self._save(key, sorted(set(self._load(key, [])) | {value}))
-            elif op == "HSET":
-                data = self._load(key, {})
-                data[field] = value
-                self._save(key, data)
-
-    def dump(self) -> dict:
-        out = {}
-        for name in os.listdir(self.folder):
-            with open(os.path.join(self.folder, name), encoding="utf-8") as fh:
-                doc = json.load(fh)
-            out[doc["key"]] = doc["data"]
-        return out
-
-    def close(self) -> None:
-        pass
-
-
 def write_key_value(commands: DataFrame, client_factory: Callable[[], object], max_rows: int = 500) -> list:
     """Run the commands against the store; returns the per-task report rows."""
     return deliver(commands, lambda: KeyValueWriter(client_factory), max_rows=max_rows).collect()
@@ -175,21 +121,6 @@ class BulkIndexWriter:
             self.client.close()
 
 
-class FileBulkClient:
-    """Appends bulk bodies to a file per client: a stand-in search cluster."""
-
-    def __init__(self, folder: str) -> None:
-        os.makedirs(folder, exist_ok=True)
-        self.handle = open(os.path.join(folder, f"bulk-{os.getpid()}-{id(self)}.ndjson"), "a", encoding="utf-8")
-
-    def bulk(self, body: str) -> None:
-        self.handle.write(body)
-        self.handle.flush()
-
-    def close(self) -> None:
-        self.handle.close()
-
-
 def write_search_index(docs: DataFrame, client_factory: Callable[[], object], max_actions: int = 1,
                        max_bytes: int = 10 * 1024 * 1024, max_seconds: float = 1.0) -> list:
     """Index documents in bulk requests flushed every ``max_seconds``, ``max_actions``

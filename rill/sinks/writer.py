@@ -10,12 +10,12 @@ the driver.
 from __future__ import annotations
 
 import json
-import os
 import time
 from collections.abc import Callable, Iterator
 from typing import Protocol
 
 import pandas as pd
+from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
@@ -85,9 +85,9 @@ def deliver(df: DataFrame, writer_factory: Callable[[], PartitionWriter], max_ro
 class JsonLinesWriter:
     """Writes a task's records as JSON lines into ``part-<partition>.jsonl``.
 
-    Records go to a temporary file first, renamed over the final name only
-    when the task succeeds, so retried or lost tasks never leave duplicates.
-    A stand-in target for tests and a simple file drop for downstream systems.
+    ``folder`` is a path or the address of any file system that Arrow can open, such as ``hdfs:`` or ``s3:``; all executors must
+    reach it.  Records go to a temporary file first, moved to the final name only when the task succeeds, so retried or lost
+    tasks never leave duplicates.
     """
 
     def __init__(self, folder: str) -> None:
@@ -96,20 +96,20 @@ class JsonLinesWriter:
         self.tmp = self.final = None
 
     def open(self, partition_id: int, attempt: int) -> None:
-        os.makedirs(self.folder, exist_ok=True)
-        self.final = os.path.join(self.folder, f"part-{partition_id:05d}.jsonl")
-        self.tmp = os.path.join(self.folder, f".part-{partition_id:05d}-{attempt}.tmp")
-        self.handle = open(self.tmp, "w", encoding="utf-8")
+        self.files, root = FileSystem.from_uri(self.folder)
+        self.files.create_dir(root, recursive=True)
+        self.final = f"{root}/part-{partition_id:05d}.jsonl"
+        self.tmp = f"{root}/.part-{partition_id:05d}-{attempt}.tmp"
+        self.handle = self.files.open_output_stream(self.tmp)
 
     def send(self, records: list[dict]) -> None:
-        for record in records:
-            self.handle.write(json.dumps(record, default=str, ensure_ascii=False) + "\n")
+        self.handle.write("".join(json.dumps(record, default=str, ensure_ascii=False) + "\n" for record in records).encode())
 
     def close(self, error: BaseException | None) -> None:
         if self.handle is None:
             return
         self.handle.close()
         if error is None:
-            os.replace(self.tmp, self.final)
+            self.files.move(self.tmp, self.final)
         else:
-            os.remove(self.tmp)
+            self.files.delete_file(self.tmp)

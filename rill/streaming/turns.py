@@ -47,9 +47,11 @@ def backfill(sources: Sequence[Sequence[DataFrame]], job: Callable[..., None]) -
 def stateful(spark: SparkSession) -> Iterator[None]:
     """Settings with which a stateful stream starts: the state store that keyed processors need, and one state partition per core.
 
-    A stream keeps both for its whole life, so they don't follow the session's settings for batch jobs.
+    A stream keeps both for its whole life, so they don't follow the session's settings for batch jobs.  A batch saves the
+    changes of its state, not all of it.
     """
-    wanted = {STATE_STORE: DEFAULT_CONF[STATE_STORE], "spark.sql.shuffle.partitions": str(parallelism(spark))}
+    wanted = {STATE_STORE: DEFAULT_CONF[STATE_STORE], "spark.sql.shuffle.partitions": str(parallelism(spark)),
+              "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
     before = {key: spark.conf.get(key, None) for key in wanted}
     for key, value in wanted.items():
         spark.conf.set(key, value)

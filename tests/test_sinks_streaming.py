@@ -13,6 +13,7 @@ from rill.plans import delivery, words
 from rill.session import scratch_path
 from rill.sinks import kv, outputs
 from rill.streaming import jobs
+from tests import standins
 from tests.conftest import rows_of
 
 
@@ -21,17 +22,17 @@ def test_key_value_writes_are_idempotent(spark, data_root):
     store = scratch_path(spark, "kv")
     lists = delivery.sensor_sum_kv_list(spark, base)
     commands = kv.append_commands(lists)
-    kv.write_key_value(commands, lambda: kv.FileKeyValueClient(store))
-    kv.write_key_value(commands, lambda: kv.FileKeyValueClient(store))  # a retried job
-    held = kv.FileKeyValueClient(store).dump()
+    kv.write_key_value(commands, lambda: standins.FileKeyValueClient(store))
+    kv.write_key_value(commands, lambda: standins.FileKeyValueClient(store))  # a retried job
+    held = standins.FileKeyValueClient(store).dump()
     expected = {}
     for r in lists.orderBy("key", "pos").collect():
         expected.setdefault(r.key, []).append(r.value)
     assert held == expected
     latest_store = scratch_path(spark, "kv-latest")
     kv.write_key_value(kv.set_commands(delivery.sensor_sum_kv_latest(spark, base)),
-                       lambda: kv.FileKeyValueClient(latest_store))
-    assert kv.FileKeyValueClient(latest_store).dump() == {
+                       lambda: standins.FileKeyValueClient(latest_store))
+    assert standins.FileKeyValueClient(latest_store).dump() == {
         r.key: r.value for r in delivery.sensor_sum_kv_latest(spark, base).collect()}
 
 
@@ -39,7 +40,7 @@ def test_bulk_index_flushes_every_action(spark, data_root):
     base = f"{data_root}/sf0.001"
     folder = scratch_path(spark, "index")
     docs = delivery.sensor_sum_search_index(spark, base)
-    report = kv.write_search_index(docs, lambda: kv.FileBulkClient(folder), max_actions=1)
+    report = kv.write_search_index(docs, lambda: standins.FileBulkClient(folder), max_actions=1)
     assert sum(r.rows for r in report) == docs.count() == sum(r.batches for r in report)
 
 
@@ -81,14 +82,22 @@ def test_exactly_once_word_count_survives_restart(spark, data_root):
     held = scratch_path(spark, "held")
     for f in files[2:]:
         shutil.move(os.path.join(staged, f), os.path.join(held, f))
-    jobs.run_available(jobs.exactly_once_word_count(jobs.replay(spark, staged, msgs.schema), "text", out, ckpt))
+    jobs.run_available(jobs.exactly_once_word_count(jobs.replay(spark, staged, msgs.schema), "text", jobs.to_folder(out), ckpt))
     for f in files[2:]:
         shutil.move(os.path.join(held, f), os.path.join(staged, f))
-    jobs.run_available(jobs.exactly_once_word_count(jobs.replay(spark, staged, msgs.schema), "text", out, ckpt))
+    jobs.run_available(jobs.exactly_once_word_count(jobs.replay(spark, staged, msgs.schema), "text", jobs.to_folder(out), ckpt))
     got = rows_of(jobs.committed_word_counts(spark, out).collect())
     assert got == rows_of(words.exactly_once_word_count(spark, base).collect())
 
 
+def test_word_counts_go_to_a_topic(spark, monkeypatch):
+    sent = []
+    monkeypatch.setattr(jobs, "write_kafka", lambda messages, servers, topic: sent.append((servers, topic, [tuple(r) for r in messages.collect()])))
+    counts = spark.createDataFrame([("a", 2, "a_2")], "word string, cnt long, message string")
+    jobs.to_topic("queue:9092", "counts")(counts, 0)
+    assert sent == [("queue:9092", "counts", [("a", "a_2")])]
+
+
 def test_stateful_running_totals_match_batch(spark, data_root):
     from rill.plans import sensors
     base = f"{data_root}/sf0.001"
@@ -124,6 +133,11 @@ def test_failed_attempts_leave_no_records(tmp_path):
         assert len(fh.readlines()) == 2
 
 
+def test_delivery_of_an_empty_table(spark, tmp_path):
+    spark.createDataFrame([], "seq long, id string, ts long, vc int").write.parquet(str(tmp_path / "water_readings.parquet"))
+    assert delivery.custom_writer_delivery(spark, str(tmp_path)).count() == 0
+
+
 def test_comma_token_boundaries(spark):
     from rill.functions.text import comma_tokens
     df = spark.createDataFrame([("a,,\n",), ("a,b,,",), (",,",), ("",), ("x\r",)], "line string")
@@ -150,12 +164,12 @@ def test_hash_set_and_word_count_outputs(spark, data_root):
     base = f"{data_root}/sf0.001"
     store = scratch_path(spark, "kv-hash")
     hashes = delivery.sensor_sum_kv_hash(spark, base)
-    kv.write_key_value(kv.hash_commands(hashes), lambda: kv.FileKeyValueClient(store))
-    assert kv.FileKeyValueClient(store).dump() == {"abc": {r.field: r.value for r in hashes.collect()}}
+    kv.write_key_value(kv.hash_commands(hashes), lambda: standins.FileKeyValueClient(store))
+    assert standins.FileKeyValueClient(store).dump() == {"abc": {r.field: r.value for r in hashes.collect()}}
     sets = scratch_path(spark, "kv-set")
     members = delivery.sensor_sum_kv_set(spark, base)
-    kv.write_key_value(kv.add_commands(members), lambda: kv.FileKeyValueClient(sets))
-    held = kv.FileKeyValueClient(sets).dump()
+    kv.write_key_value(kv.add_commands(members), lambda: standins.FileKeyValueClient(sets))
+    held = standins.FileKeyValueClient(sets).dump()
     assert sum(len(v) for v in held.values()) == members.count()
     out = scratch_path(spark, "word-lines")
     counts = words.batch_word_count(spark, base)

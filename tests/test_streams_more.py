@@ -81,9 +81,7 @@ def test_token_history_survives_restart(spark, data_root):
     for f in files[2:]:
         shutil.move(os.path.join(held, f), os.path.join(folder, f))
     run()
-    sizes = spark.read.parquet(out).groupBy("host").agg(F.max("size").alias("n"))
-    final = queue.token_history_restart(spark, base).groupBy("host").agg((F.max("pos") + 1).alias("n"))
-    assert rows_of(sizes.collect()) == rows_of(final.collect())
+    assert rows_of(spark.read.parquet(out).collect()) == rows_of(queue.token_history_restart(spark, base).collect())
 
 
 def test_read_records_keeps_empty_ids(spark, tmp_path):
