@@ -300,8 +300,8 @@ def attach_carry(slicing: Slicing, summaries: dict[str, Column],
     summary = df.groupBy(*keys, SLICE).agg(*[e.alias(f"_s_{k}") for k, e in summaries.items()])
     cw = (Window.partitionBy(*keys) if keys else Window).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(*keys, SLICE, *[carries[k](F.col(f"_s_{k}"), cw).alias(f"_c_{k}") for k in summaries])
-    # At most MAX_SLICES + (#hot keys) rows, both bounded by design.
-    return df.join(F.broadcast(carry), [*keys, SLICE], "left")
+    # No broadcast hint: a carried value can be a whole set.  The scan's window needs this partitioning anyway.
+    return df.join(carry, [*keys, SLICE], "left")
 
 
 def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],

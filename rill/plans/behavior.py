@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rill.functions.time import format_utc
 from rill.operators import aggregates as agg
-from rill.session import use_utc
+from rill.session import scratch_path, use_utc
 from rill.sources.tables import behavior
 
 HOUR = "1 hour"
@@ -105,6 +105,33 @@ def item_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
     return counts.withColumn("rate", F.col("buyers") / F.col("viewers"))
 
 
+CLEAN_CLICKS = 10
+
+
+def numbered_clicks(rows: DataFrame, most: int) -> DataFrame:
+    """The first ``most`` clicks of each user on each item and day, numbered (``n``) in arrival order."""
+    clicks = rows.where(agg.is_page_view()).withColumn("day", F.to_date(F.timestamp_seconds("ts")))
+    return (clicks.withColumn("n", F.row_number().over(Window.partitionBy("user_id", "item_id", "day").orderBy("seq")))
+            .where(F.col("n") <= most))
+
+
+def click_fraud_blocks(spark: SparkSession, base_dir: str, clean_path: str | None = None) -> DataFrame:
+    """Users who clicked an item more than ten times in a day, with the clicks that are blocked for it.
+
+    The clicks that stay are written to ``clean_path`` (by default a folder that is removed when the application ends).
+    """
+    use_utc(spark)
+    rows = behavior(spark, base_dir)
+    clean_path = clean_path or scratch_path(spark, "clean-clicks")
+    numbered_clicks(rows, CLEAN_CLICKS).drop("n", "day").write.mode("overwrite").parquet(clean_path)
+    # Clicks are counted without sorting them; the sort keeps no more than eleven of a group.
+    keys = ["user_id", "item_id", "day"]
+    counts = (rows.where(agg.is_page_view()).groupBy("user_id", "item_id", F.to_date(F.timestamp_seconds("ts")).alias("day"))
+              .agg(F.count(F.lit(1)).alias("clicks")).where(F.col("clicks") > CLEAN_CLICKS))
+    first = numbered_clicks(rows, CLEAN_CLICKS + 1).where(F.col("n") > CLEAN_CLICKS).select(*keys, F.col("seq").alias("from_seq"))
+    return counts.join(first, keys).select(*keys, "clicks", (F.col("clicks") - CLEAN_CLICKS).alias("blocked"), "from_seq")
+
+
 def approx_unique_visitors(spark: SparkSession, base_dir: str) -> DataFrame:
     """HyperLogLog estimate of distinct viewing users (1% standard error)."""
     views = behavior(spark, base_dir).where(agg.is_page_view())
@@ -181,3 +208,12 @@ SELECT item_id, count(*) AS viewers, count(*) FILTER (bought >= viewed) AS buyer
        count(*) FILTER (bought >= viewed) / count(*) AS rate
 FROM v LEFT JOIN b USING (item_id, user_id) GROUP BY item_id
 """
+
+CLICK_FRAUD_BLOCKS_SQL = """
+WITH c AS (
+  SELECT user_id, item_id, CAST(make_timestamp(ts * 1000000) AS DATE) AS day, seq,
+         row_number() OVER (PARTITION BY user_id, item_id, ts // 86400 ORDER BY seq) AS n
+  FROM user_behavior WHERE behavior = 'pv')
+SELECT user_id, item_id, day, count(*) AS clicks, count(*) - 10 AS blocked, min(seq) FILTER (n = 11) AS from_seq
+FROM c GROUP BY ALL HAVING count(*) > 10
+"""

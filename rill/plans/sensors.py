@@ -16,7 +16,7 @@ from rill.functions.records import reading_text
 from rill.operators import lateness, rolling, timers, transforms, windows
 from rill.operators.aggregates import approx_quantiles
 from rill.operators.joins import branch_of, control_in_force
-from rill.operators.scan import ordered_scan, running_sum
+from rill.operators.scan import before, ordered_scan, running_last, running_sum
 from rill.session import use_utc
 from rill.sources.tables import control_updates, readings
 
@@ -334,3 +334,26 @@ def approx_level_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of level per sensor."""
     r = readings(spark, base_dir).select("id", "vc")
     return approx_quantiles(r, "id", "vc", [0.5, 0.9, 0.99], ["p50", "p90", "p99"])
+
+
+def high_water_episodes(spark: SparkSession, base_dir: str, above: int = 20, upto: int = 10) -> DataFrame:
+    """Per sensor, the times from a level above 20 until the next level of 10 or less, with the highest level between.
+
+    Readings count by their own time, however late they arrived.
+    """
+    return episodes(readings(spark, base_dir), above, upto)
+
+
+def episodes(rows: DataFrame, above: int, upto: int, slice_rows: int | None = None) -> DataFrame:
+    """Episodes of high levels: ``id``, ``start_seq``, ``start_ts``, ``end_ts`` (null if still open) and ``peak``."""
+    level = F.col("vc")
+    marked = (rows.where(level.isNotNull()).select("id", "seq", "ts", "vc")
+              .withColumn("_high", F.when(level > above, True).when(level <= upto, False)))
+    known = ordered_scan(marked, ["id"], ["ts", "seq"], {"_was": before(running_last("_high"))}, slice_rows=slice_rows, stage=True)
+    was_high = F.coalesce("_was", F.lit(False))
+    opened = known.withColumn("_start", F.when(F.col("_high") & ~was_high, F.struct("ts", "seq")))
+    held = ordered_scan(opened, ["id"], ["ts", "seq"], {"_episode": running_last("_start")}, slice_rows=slice_rows)
+    # An episode's rows: the one that opens it, and those while the last mark before them was high.
+    return (held.where(was_high | F.col("_start").isNotNull()).groupBy("id", "_episode")
+            .agg(F.min(F.when(~F.col("_high"), F.col("ts"))).alias("end_ts"), F.max("vc").alias("peak"))
+            .select("id", F.col("_episode.seq").alias("start_seq"), F.col("_episode.ts").alias("start_ts"), "end_ts", "peak"))

@@ -246,3 +246,15 @@ MAP_WITH_RESOURCE_SQL = SQUARE_LEVELS_SQL
 ROLLING_REDUCE_SQL = ROLLING_MAX_LEVEL_SQL
 
 CUSTOM_WRITER_DELIVERY_SQL = SENSOR_SUM_KV_LIST_SQL
+
+HIGH_WATER_EPISODES_SQL = """
+WITH m AS (
+  SELECT id, seq, ts, vc, CASE WHEN vc > 20 THEN 1 WHEN vc <= 10 THEN 0 END AS high
+  FROM water_readings WHERE vc IS NOT NULL),
+w AS (SELECT *, coalesce(last_value(high IGNORE NULLS) OVER (PARTITION BY id ORDER BY ts, seq
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS was FROM m),
+e AS (SELECT *, sum(CASE WHEN high = 1 AND was = 0 THEN 1 ELSE 0 END)
+             OVER (PARTITION BY id ORDER BY ts, seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS n FROM w)
+SELECT id, min_by(seq, (ts, seq)) AS start_seq, min(ts) AS start_ts, min(ts) FILTER (high = 0) AS end_ts, max(vc) AS peak
+FROM e WHERE was = 1 OR high = 1 GROUP BY id, n
+"""

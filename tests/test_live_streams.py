@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from rill.plans import behavior, live, payments, queue, words
+from rill.plans import behavior, live, marketing, payments, queue, sensors, words
 from rill.session import scratch_path
 from rill.sinks.entries import EntryTables
 from rill.streaming.turns import CarriedTable, backfill, ranges
@@ -229,3 +229,20 @@ def test_payment_timeouts_and_conversion(spark, tmp_path):
                   user_behavior=(clicks, "user_id long, item_id long, behavior string, ts long"))
     assert rows_of(payments.order_payment_timeouts(spark, folder)) == [(2, 0, 901), (3, 0, None), (4, 100, None)]
     assert rows_of(behavior.item_conversion(spark, folder)) == [(10, 2, 1, .5), (12, 1, 0, 0.0)]
+
+
+def test_episodes_retention_and_blocked_clicks(spark, tmp_path):
+    levels = [25, 15, 30, 11, 10, 5, 21, None, 9, 22, 20]
+    water = spark.createDataFrame([(100 - i, "a", i, v) for i, v in enumerate(levels)] + [(200, "b", 1, 20)], "seq long, id string, ts long, vc int")
+    expected = [("a", 100, 0, 4, 30), ("a", 91, 9, None, 22), ("a", 94, 6, 8, 21)]
+    assert rows_of(sensors.episodes(water, 20, 10)) == expected
+    assert rows_of(sensors.episodes(water, 20, 10, slice_rows=2)) == expected
+    events = [(1, "install", "x", 1), (1, "install", "x", 1), (1, "uninstall", "y", 5), (1, "install", None, 5), (1, "install", "x", 9),
+              (2, "install", "x", 3), (2, "install", "x", 4), (2, "uninstall", "x", 4), (3, "update", "z", 1)]
+    clicks = [(s, 1, 7, "pv", 86_399 + (s > 15)) for s in range(1, 20)] + [(50, 1, 7, "pv", 5), (51, 1, 7, "buy", 5), (52, 2, 7, "pv", 5)]
+    folder = save(spark, tmp_path, marketing_events=(events, "user_id long, behavior string, channel string, ts long"),
+                  user_behavior=(clicks, "seq long, user_id long, item_id long, behavior string, ts long"))
+    assert rows_of(marketing.channel_install_retention(spark, folder)) == [("x", 4, 2, .5), (None, 1, 0, 1.0)]
+    clean = str(tmp_path / "clean")
+    assert rows_of(behavior.click_fraud_blocks(spark, folder, clean)) == [(1, 7, dt.date(1970, 1, 1), 16, 6, 11)]
+    assert sorted(r.seq for r in spark.read.parquet(clean).collect()) == [*range(1, 11), 16, 17, 18, 19, 52]
