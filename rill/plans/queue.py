@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rill.functions.records import parse_reading_text
 from rill.operators.text import token_history
+from rill.session import file_system
 from rill.sinks.outputs import write_routes
 from rill.sources import queue
 from rill.sources.files import host_lines
@@ -70,6 +71,8 @@ def ingest_files(spark: SparkSession, source: str, target: str, checkpoint: str
 
     With a ``checkpoint`` the folder is read as a stream, which takes only files it has not seen.  Returns all that ``target`` holds.
     """
+    place, files = file_system(spark, target)
+    files.mkdirs(place)
     lines = host_lines(spark, source, streaming=checkpoint is not None)
     good = F.col("ok")
     rows = parse_lines(lines.withColumn("raw", F.col("line"))).select(

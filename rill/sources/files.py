@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rill.session import file_system
+
 # Record layouts of the comma-separated logs, in file column order.
 ORDER_LOG_SCHEMA = "order_id bigint, event_type string, tx_id string, event_time bigint"
 RECEIPT_LOG_SCHEMA = "tx_id string, pay_channel string, event_time bigint"
@@ -29,6 +31,9 @@ def host_lines(spark: SparkSession, path: str, streaming: bool = False, files_pe
 
     Only a line feed ends a line; a carriage return right before it is not part of the line.
     """
+    place, files = file_system(spark, f"{path}/host=*")
+    if not streaming and not files.globStatus(place):
+        return spark.createDataFrame([], "host string, line string")
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_trigger) if streaming else spark.read
     lines = reader.schema("value string, host string").option("lineSep", "\n").text(path)
     return lines.select(F.coalesce("host", F.lit("")).alias("host"), F.regexp_replace("value", "\\r\\z", "").alias("line"))

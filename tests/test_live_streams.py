@@ -219,6 +219,9 @@ def test_collector_files_as_batch_and_stream(spark, tmp_path):
     assert {r.line for r in stream.where("route = 'quarantine'").collect()} == {"", "s1,7, 8", "s1,8,9\r", "x"}
     (tmp_path / "in" / "host=b" / "later.txt").write_bytes(b"s2,1,4\n")
     assert rows_of(queue.ingest_report(queue.ingest_files(spark, str(tmp_path / "in"), target, state)))[1] == ("b", 2, 1, 1, 4)
+    (tmp_path / "none").mkdir()
+    assert queue.ingest_files(spark, str(tmp_path / "none"), str(tmp_path / "empty")).count() == 0
+    assert queue.ingest_files(spark, str(tmp_path / "none"), str(tmp_path / "empty-stream"), str(tmp_path / "empty-state")).count() == 0
 
 
 def test_payment_timeouts_and_conversion(spark, tmp_path):
