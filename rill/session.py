@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -103,6 +105,20 @@ def ship_package(spark: SparkSession) -> None:
     _shipped.add(app)
 
 
+_watchers: list[list] = []
+
+
+@contextmanager
+def stored_tables() -> Iterator[list]:
+    """List the tables that ``materialize`` stores inside the block, so that the caller can discard them later."""
+    tables: list = []
+    _watchers.append(tables)
+    try:
+        yield tables
+    finally:
+        _watchers.pop()
+
+
 def materialize(df):
     """Cut the lineage of an intermediate result by writing it as a Parquet table.
 
@@ -116,6 +132,8 @@ def materialize(df):
     df.write.mode("overwrite").parquet(path)
     stored = spark.read.parquet(path)
     stored.staged_at = path
+    for tables in _watchers:
+        tables.append(stored)
     return stored
 
 
