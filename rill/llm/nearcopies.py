@@ -29,11 +29,10 @@ from rill.session import materialize
 from rill.sources.tables import read_table
 
 WORDS = 5
-SKETCHES = 24
-PICKED = 5
+SKETCHES = 72
+PICKED = 2
 SIMILARITY = 0.8
 SHORT = 12
-CELLS = 1 << 16
 
 
 def labelled_kmers(keys: np.ndarray, first_word: np.ndarray, words: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -130,7 +129,7 @@ def distance(a: np.ndarray, b: np.ndarray, most: int) -> int:
                         np.bincount(np.searchsorted(values, b), minlength=len(values))).sum()
     if longest - common > most:
         return most + 1
-    band = max(8, len(b) - len(a), CELLS // longest)
+    band = max(64, len(b) - len(a))
     while True:
         band = min(band, most)
         found = _banded(a, b, band)
@@ -142,29 +141,35 @@ def distance(a: np.ndarray, b: np.ndarray, most: int) -> int:
 def _banded(a: np.ndarray, b: np.ndarray, band: int) -> int:
     """Edit distance over paths that stay within ``band`` of the diagonal, or ``band + 1`` if it is larger.
 
-    For each number of edits, every diagonal keeps the furthest word of ``a`` that it can reach.
+    A column of the alignment table is kept as two integers, whose bits say where the distance rises and falls from
+    row to row (Myers 1999, Hyyrö 2003).  Bit 0 is row ``column - band``, so memory follows the band, not the texts.
     """
     n, m = len(a), len(b)
-    if abs(m - n) > band:
+    if abs(n - m) > band:
         return band + 1
-    shift = np.arange(-band, band + 1)
-    padded = np.full(n + 1 + 2 * band + m, -1, dtype=np.int32)
-    padded[band:band + m] = b
-    beside = np.lib.stride_tricks.sliding_window_view(padded, n + 1)[:2 * band + 1]
-    stop = np.where(beside != np.append(a, -2), np.arange(n + 1, dtype=np.int32), np.int32(n))
-    stop = np.minimum.accumulate(stop[:, ::-1], axis=1)[:, ::-1]
-    most = np.minimum(n, m - shift)
-    least = np.maximum(0, -shift)
-    lines = np.arange(len(shift))
-    reach = np.full(len(shift) + 2, -1 << 30)
-    reach[band + 1] = stop[band, 0]
-    for edits in range(band + 1):
-        if reach[m - n + band + 1] >= n:
-            return edits
-        new = np.minimum(np.maximum(np.maximum(reach[1:-1], reach[2:]) + 1, reach[:-2]), most)
-        valid = new >= least
-        reach[1:-1] = np.where(valid, stop[lines, np.where(valid, new, 0)], -1 << 30)
-    return band + 1
+    full = (1 << 2 * band + 1) - 1
+    rises, falls = full >> band + 1 << band + 1, 0
+    end, edits = n - m + band, max(n - m, 0)
+    rows, places = a.tolist(), {}
+    for row, word in enumerate(rows[:band], 1):
+        places[word] = (-band, places.get(word, (0, 0))[1] | 1 << row + band)
+    for column, word in enumerate(b.tolist(), 1):
+        low = column - band
+        if column + band <= n:
+            new = rows[column + band - 1]
+            since, bits = places.get(new, (low, 0))
+            places[new] = (low, bits >> low - since | 1 << 2 * band)
+        since, bits = places.get(word, (low, 0))
+        equal = bits >> low - since
+        rises, falls = rises >> 1 | 1 << 2 * band, falls >> 1
+        level = ((equal & rises) + rises ^ rises | equal | falls) & full
+        if not level >> end & 1:
+            edits += 1
+            if edits > band:
+                return edits
+        right = (falls | full & ~(level | rises)) << 1 | 1
+        rises, falls = ((level & rises) << 1 | ~(level | right)) & full, right & level
+    return edits
 
 
 def verified(pairs: DataFrame) -> DataFrame:
@@ -215,36 +220,49 @@ def rare_runs(docs: DataFrame) -> DataFrame:
             .where("after + spare >= 0").select("doc_id", "class_id", "size", "run"))
 
 
-def across(docs: DataFrame) -> DataFrame:
-    """All pairs (``a``, ``b``) of documents in different classes that can be similar by their lengths and runs."""
+def similar(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """The pairs (``a``, ``b``) whose documents are alike, stored."""
+    return materialize(verified(pairs.join(words.toDF("a", "codes_a"), "a").join(words.toDF("b", "codes_b"), "b")))
+
+
+def across(docs: DataFrame, words: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) between documents of different classes that have a rare run of words in common.
+
+    In each turn, all documents with a run are compared with the first of them, which then leaves the run.  Each turn so
+    costs one comparison a row at most, however many documents share a passage.  Turns end when one finds no link.
+    """
     held = materialize(rare_runs(docs))
-    classes = held.select("run", "class_id").distinct()
-    meet = classes.toDF("run", "class_a").join(classes.toDF("run", "class_b"), "run").where("class_a > class_b")
-    return (meet.join(held.toDF("a", "class_a", "size_a", "run"), ["run", "class_a"])
-            .join(held.toDF("b", "class_b", "size_b", "run"), ["run", "class_b"])
-            .where(f"least(size_a, size_b) >= {SIMILARITY} * greatest(size_a, size_b) - 1e-6").select("a", "b").distinct())
+    links = docs.selectExpr("doc_id a", "class_id b")
+    while True:
+        first = held.groupBy("run").agg(F.min(F.struct("doc_id", "class_id", "size")).alias("first"))
+        held = materialize(held.join(first, "run").where("doc_id > first.doc_id"))
+        pairs = held.where(f"""class_id <> first.class_id and
+            least(size, first.size) >= {SIMILARITY} * greatest(size, first.size) - 1e-6""")
+        found = similar(pairs.selectExpr("doc_id a", "first.doc_id b").distinct(), words)
+        if found.isEmpty():
+            return links
+        links = links.union(found)
+        held = (held.drop("first", "class_id").join(components(links).toDF("doc_id", "class_id"), "doc_id", "left")
+                .withColumn("class_id", F.coalesce("class_id", "doc_id")))
 
 
 def linked(keyed: DataFrame, words: DataFrame) -> DataFrame:
-    """Links (``a``, ``b``) that connect all similar documents with a common ``key``.
+    """Links (``a``, ``b``) that connect similar documents with a common ``key``.
 
-    A bucket's documents are first compared with its smallest id.  Where that leaves several classes in a bucket, every
-    pair of its documents from different classes that can be similar is compared too.
+    A bucket's documents are first compared with its smallest id.  Documents of buckets that still hold several classes
+    are then compared by the rare runs of words that they share.
     """
-    def similar(pairs: DataFrame) -> DataFrame:
-        return materialize(verified(pairs.join(words.toDF("a", "codes_a"), "a").join(words.toDF("b", "codes_b"), "b")))
-
     least = keyed.groupBy("key").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
     compared = materialize(keyed.join(least, "key").where("doc_id > b").withColumnRenamed("doc_id", "a"))
     pairs = materialize(compared.select("a", "b").distinct())
-    classes = materialize(components(similar(pairs)))
+    classes = materialize(components(similar(pairs, words)))
     parted = (pairs.join(classes.toDF("a", "class_a"), "a", "left").join(classes.toDF("b", "class_b"), "b", "left")
               .where("coalesce(class_a, a) <> coalesce(class_b, b)").select("a", "b"))
     mixed = compared.join(compared.join(parted, ["a", "b"], "left_semi").select("key").distinct(), "key", "left_semi")
-    open_docs = (mixed.select("a").union(mixed.select("b")).distinct().toDF("doc_id").join(words, "doc_id")
-                 .join(classes.toDF("doc_id", "class_id"), "doc_id", "left")
-                 .withColumn("class_id", F.coalesce("class_id", "doc_id")))
-    return classes.where("member <> component").toDF("a", "b").union(similar(across(open_docs)))
+    open_docs = materialize(mixed.select("a").union(mixed.select("b")).distinct().toDF("doc_id").join(words, "doc_id")
+                            .join(classes.toDF("doc_id", "class_id"), "doc_id", "left")
+                            .withColumn("class_id", F.coalesce("class_id", "doc_id")))
+    return classes.toDF("a", "b").union(across(open_docs, words)).where("a <> b")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
