@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import corpus_pipeline
+from rill.session import stored_tables
 
-SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, text_ranges string"
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, text_ranges string, _row string, _named string"
 
 
 def prose(seed: int, n: int = 120) -> str:
@@ -23,7 +25,7 @@ def documents(spark):
         (7, "again and again " * 50), (8, None), (9, ""), (10, "12 34 !"), (1, prose(1)), (None, prose(11)),
         (5, prose(12)), (None, f"{prose(13)} {shared} ö"),
     ]
-    return spark.createDataFrame([(i, t, "en", None, len(t or ""), "x") for i, t in rows], SCHEMA)
+    return spark.createDataFrame([(i, t, "en", None, len(t or ""), "x", "y", "z") for i, t in rows], SCHEMA)
 
 
 def test_stages(spark):
@@ -48,3 +50,14 @@ def test_empty_table(spark):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, "")
     assert docs.count() == 0
+
+
+def test_only_the_last_stored_stage_remains(spark, tmp_path):
+    """The documents that packing reads, and what packing stores itself, are all that is left."""
+    documents(spark).write.parquet(str(tmp_path / "documents.parquet"))
+    with stored_tables() as tables:
+        result = corpus_pipeline.run(spark, str(tmp_path))
+        rows = result.count()
+    left = [t.columns for t in tables if os.path.exists(t.staged_at)]
+    assert rows and [c for c in left if "lang" in c] == [[c.split()[0] for c in SCHEMA.split(", ")]]
+    assert not any({"sketches", "component", "anchor"} & set(c) for c in left)
