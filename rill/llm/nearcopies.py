@@ -3,9 +3,9 @@
 A document is a sequence of words, its k-mers are runs of five words, labelled by occurrence.  Each of several
 sketches takes the few labelled k-mers with the smallest hashes and keeps them in text order, so two
 documents agree on a sketch more often the smaller their edit distance.  Documents that agree on a sketch are
-compared with the smallest id among them; a banded alignment of words decides.  Where documents that agree on a
-sketch are still in different classes, all pairs across these classes that share enough words in a row are aligned
-too, so no similar pair with a common sketch is left out.  Connected links form a class.
+compared with the smallest id among them; a banded alignment of words decides.  Documents that agree on a sketch and
+are still in different classes are then compared by the rare two-word runs that they share, until a turn of such
+comparisons finds no new link.  Connected links form a class.
 
 Exact copies are joined before anything else, so a group of any size costs one comparison.
 
@@ -32,7 +32,7 @@ WORDS = 5
 SKETCHES = 72
 PICKED = 2
 SIMILARITY = 0.8
-SHORT = 12
+PARTNERS = 16
 
 
 def labelled_kmers(keys: np.ndarray, first_word: np.ndarray, words: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -187,33 +187,29 @@ def verified(pairs: DataFrame) -> DataFrame:
 
 
 def rare_runs(docs: DataFrame) -> DataFrame:
-    """Runs of words (``run``) by which similar documents of different classes must meet.
+    """Runs of two words (``run``) by which similar documents of different classes must meet.
 
-    ``docs`` has ``doc_id``, ``class_id`` and ``codes``.  An edit changes at most as many runs as a run has words, so of two
-    similar documents' runs, sorted in any common order, the first ``needed`` have one in common.  Runs found in
-    the fewest classes come first.  Runs have three words, and two where a document is too short for that.
+    ``docs`` has ``doc_id``, ``class_id`` and ``codes``.  An edit changes at most two of a document's runs, so of two similar
+    documents' runs, sorted in any common order, the first ``2 * edits + 1`` have one in common.  Runs found in
+    the fewest classes come first, so about half of a document's runs are needed, and those of common passages are not.
     """
     def run(batch: pa.RecordBatch):
         codes = [np.frombuffer(v.as_py(), dtype="<u2") for v in batch.column(2)]
         size = np.array([len(c) for c in codes], dtype=np.int64)
         # The longest similar document decides how many edits there may be.
         edits = ((1 - SIMILARITY) * np.floor(size / SIMILARITY + 1e-9) + 1e-9).astype(np.int64)
-        for words, rows in ((2, np.flatnonzero(size <= SHORT / SIMILARITY)), (3, np.flatnonzero(size >= SHORT))):
-            if not len(rows):
-                continue
-            keys = mix(np.concatenate([codes[i] for i in rows]).astype(np.uint64) + np.uint64(words << 16))
-            runs, first = labelled_kmers(keys, np.concatenate([[0], np.cumsum(size[rows])]), words)
+        if len(codes):
+            runs, first = labelled_kmers(mix(np.concatenate(codes).astype(np.uint64)), np.concatenate([[0], np.cumsum(size)]), 2)
             yield pa.RecordBatch.from_arrays([
-                batch.column(0).take(pa.array(rows)), batch.column(1).take(pa.array(rows)), pa.array(size[rows]),
-                pa.array(np.full(len(rows), words)), pa.array(edits[rows] * words + 1 - np.diff(first)),
+                batch.column(0), batch.column(1), pa.array(size), pa.array(2 * edits + 1 - np.diff(first)),
                 pa.ListArray.from_arrays(first.astype(np.int32), pa.array(runs.view(np.int64))),
-            ], names=["doc_id", "class_id", "size", "words", "spare", "runs"])
+            ], names=["doc_id", "class_id", "size", "spare", "runs"])
 
     table = map_batches(docs.select("doc_id", "class_id", "codes"), run,
-                        "doc_id long, class_id long, size long, words long, spare long, runs array<long>")
+                        "doc_id long, class_id long, size long, spare long, runs array<long>")
     held = materialize(table.withColumn("run", F.explode("runs")).drop("runs"))
     spread = held.select("run", "class_id").distinct().groupBy("run").agg(F.count("*").alias("spread")).where("spread > 1")
-    own = Window.partitionBy("doc_id", "words")
+    own = Window.partitionBy("doc_id")
     # Runs of a single class come before all others; they need no row to be counted.
     return (held.join(spread, "run")
             .withColumn("after", F.count("*").over(own) - F.row_number().over(own.orderBy("spread", "run")))
@@ -228,22 +224,26 @@ def similar(pairs: DataFrame, words: DataFrame) -> DataFrame:
 def across(docs: DataFrame, words: DataFrame) -> DataFrame:
     """Links (``a``, ``b``) between documents of different classes that have a rare run of words in common.
 
-    In each turn, all documents with a run are compared with the first of them, which then leaves the run.  Each turn so
-    costs one comparison a row at most, however many documents share a passage.  Turns end when one finds no link.
+    In each turn, all documents with a run are compared with its first ``PARTNERS`` ones, which then leave the run.  A turn
+    so costs a few comparisons a row at most, however many documents share a passage, and the first one compares all
+    pairs of a run that few documents have.  Turns end when one finds no link.
     """
     held = materialize(rare_runs(docs))
     links = docs.selectExpr("doc_id a", "class_id b")
+    place = F.row_number().over(Window.partitionBy("run").orderBy("doc_id"))
     while True:
-        first = held.groupBy("run").agg(F.min(F.struct("doc_id", "class_id", "size")).alias("first"))
-        held = materialize(held.join(first, "run").where("doc_id > first.doc_id"))
-        pairs = held.where(f"""class_id <> first.class_id and
-            least(size, first.size) >= {SIMILARITY} * greatest(size, first.size) - 1e-6""")
-        found = similar(pairs.selectExpr("doc_id a", "first.doc_id b").distinct(), words)
+        first = materialize(held.withColumn("place", place).where(f"place <= {PARTNERS}")
+                            .selectExpr("run", "doc_id b", "class_id class_b", "size size_b"))
+        pairs = held.join(first, "run").where(f"""doc_id > b and class_id <> class_b and
+            least(size, size_b) >= {SIMILARITY} * greatest(size, size_b) - 1e-6""")
+        found = similar(pairs.selectExpr("doc_id a", "b").distinct(), words)
         if found.isEmpty():
             return links
         links = links.union(found)
-        held = (held.drop("first", "class_id").join(components(links).toDF("doc_id", "class_id"), "doc_id", "left")
-                .withColumn("class_id", F.coalesce("class_id", "doc_id")))
+        last = first.groupBy("run").agg(F.max("b").alias("last"), F.count("*").alias("n")).where(f"n = {PARTNERS}")
+        held = materialize(held.join(last, "run").where("doc_id > last").select("run", "doc_id", "size")
+                           .join(components(links).toDF("doc_id", "class_id"), "doc_id", "left")
+                           .withColumn("class_id", F.coalesce("class_id", "doc_id")))
 
 
 def linked(keyed: DataFrame, words: DataFrame) -> DataFrame:
