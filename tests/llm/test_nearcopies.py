@@ -8,6 +8,7 @@ import tracemalloc
 import numpy as np
 import pytest
 
+from rill.llm import nearcopies
 from rill.llm.components import components
 from rill.llm.nearcopies import distance, labelled_kmers, linked, near_duplicates, sketches, word_codes
 
@@ -131,3 +132,18 @@ def test_step_by_step_edits_form_one_class(spark):
             for i in range(size // 5):
                 words[(step + i * 5) % size] = f"new{step}x{i}"
         assert same_key_classes(spark, texts) == dict.fromkeys(range(4), 0)
+
+
+def test_copies_meet_in_runs_that_many_unlike_documents_hold(spark):
+    """Documents 40 and 41 are alike; every two words that they share stand in all the earlier ones too, between other words."""
+    words = [f"w{i}" for i in range(12)]
+    texts = [" ".join(f"{a} {b} f{i}x{a} g{i}x{a} h{i}x{a}" for a, b in zip(words, words[1:])) for i in range(40)]
+    assert same_key_classes(spark, [*texts, " ".join(words), " ".join([*words, "end"])]) == {40: 40, 41: 40}
+
+
+def test_every_pair_of_a_run_meets_in_blocks(spark):
+    """Dealt into eight blocks, all pairs across classes still meet."""
+    rows = [(i, i, 10, 5, b"\0" * 64, 8) for i in range(30)]
+    held = spark.createDataFrame(rows, "doc_id long, class_id long, size long, run long, mark binary, blocks int")
+    got = [tuple(r) for r in nearcopies.meeting(held).collect()]
+    assert sorted(got) == [(a, b) for a in range(30) for b in range(a)]
