@@ -282,18 +282,21 @@ def assign_slices(df: DataFrame, keys: Sequence[str], slice_by: str | Column,
 
 
 def attach_carry(slicing: Slicing, summaries: dict[str, Column],
-                 carries: dict[str, Callable[[Column, WindowSpec], Column]]) -> DataFrame:
+                 carries: dict[str, Callable[[Column, WindowSpec], Column]],
+                 rows: DataFrame | None = None) -> DataFrame:
     """Join, to every row, the exclusive prefix of its earlier slices' summaries.
 
     ``summaries`` are aggregates over a whole slice; ``carries`` turn the
     summary column into the prefix over earlier slices of the same key.  The
     result has a column ``_c_<name>`` per entry (null in a key's first slice).
+    ``rows`` are the sliced rows with further columns, if the result needs them.
     """
     df, keys = slicing.df, slicing.keys
+    rows = df if rows is None else rows
     if not slicing.sliced:
         # No earlier slices: a typed null carry (types come from analysis only).
         types = df.agg(*[e.alias(f"_s_{k}") for k, e in summaries.items()]).schema
-        out = df
+        out = rows
         for name in summaries:
             out = out.withColumn(f"_c_{name}", F.lit(None).cast(types[f"_s_{name}"].dataType))
         return out
@@ -301,7 +304,7 @@ def attach_carry(slicing: Slicing, summaries: dict[str, Column],
     cw = (Window.partitionBy(*keys) if keys else Window).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(*keys, SLICE, *[carries[k](F.col(f"_s_{k}"), cw).alias(f"_c_{k}") for k in summaries])
     # No broadcast hint: a carried value can be a whole set.  The scan's window needs this partitioning anyway.
-    return df.join(carry, [*keys, SLICE], "left")
+    return rows.join(carry, [*keys, SLICE], "left")
 
 
 def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
@@ -320,18 +323,21 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colum
     order_cols = [_col(o) for o in order]
     slicing = assign_slices(df, keys, slice_by if slice_by is not None else order_cols[0], slice_rows)
     order_struct = F.struct(*order_cols) if len(order_cols) > 1 else order_cols[0]
-    with_carry = attach_carry(
+    w = Window.partitionBy(*keys, SLICE).orderBy(*order_cols)
+    within = {}
+    for name, agg in aggs.items():
+        frame = w.rowsBetween(Window.unboundedPreceding, 0 if inclusive and not agg.exclusive else -1)
+        within[f"_v_{name}"] = agg.within(frame if agg.framed else w)
+    # The carry joins after the windows, so no sort has to hold a carried set with every row.
+    out = attach_carry(
         slicing,
         {k: a.summary(order_struct) for k, a in aggs.items()},
         {k: a.carry for k, a in aggs.items()},
+        slicing.df.withColumns(within),
     )
-    w = Window.partitionBy(*keys, SLICE).orderBy(*order_cols)
-    out = with_carry
     for name, agg in aggs.items():
-        frame = w.rowsBetween(Window.unboundedPreceding, 0 if inclusive and not agg.exclusive else -1)
-        value = agg.within(frame if agg.framed else w)
-        out = out.withColumn(name, agg.combine(F.col(f"_c_{name}"), value))
-    out = out.drop(SLICE, *[f"_c_{k}" for k in aggs])
+        out = out.withColumn(name, agg.combine(F.col(f"_c_{name}"), F.col(f"_v_{name}")))
+    out = out.drop(SLICE, *[f"_{part}_{k}" for k in aggs for part in "cv"])
     return materialize(out) if stage and slicing.sliced else out
 
 

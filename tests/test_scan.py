@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rill.operators import rolling, text
 from rill.operators.joins import control_in_force
-from rill.operators.scan import ordered_scan, running_sum, with_seen
+from rill.operators.scan import ordered_scan, running_distinct, running_sum, with_seen
 from rill.plans import sensors_sql, words
 from tests.conftest import duck_for, rows_of
 
@@ -114,3 +114,13 @@ def test_sessions_native_and_sliced(spark, base, slice_rows):
     s = sessions(r, ["id"], F.unix_micros("ingest_ts"), gap, "seq", slice_rows=slice_rows)
     got = s.select("id", F.timestamp_micros("_start"), F.timestamp_micros("_end"), "cnt")
     assert rows_of(got.collect()) == rows_of(duck_for(base).execute(sensors_sql.DYNAMIC_SESSION_COUNTS_SQL).fetchall())
+
+
+def test_carried_sets_join_after_the_windows(spark):
+    """A carried set stands in no row that a window sorts."""
+    df = spark.range(400).selectExpr("id seq", "'a' key", "cast(id % 7 as int) value")
+    out = ordered_scan(df, ["key"], ["seq"], {"levels": running_distinct("value")}, slice_rows=100)
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    carry, rows = plan.index("Join LeftOuter"), plan.index("collect_set(value")
+    assert carry < rows and "Window" not in plan[:carry]
+    assert [r.levels for r in out.orderBy("seq").collect()] == [list(range(min(i + 1, 7))) for i in range(400)]
