@@ -7,10 +7,16 @@ one task.  Rolling forms use ``ordered_scan``.
 
 from __future__ import annotations
 
+import math
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rill.operators.scan import ordered_scan, running_count
+from rill.session import parallelism
+
+ROWS_A_TASK = 1_000_000
 
 
 def _col(expr: str | Column) -> Column:
@@ -66,16 +72,24 @@ def approx_windowed_unique_visitors(df: DataFrame, user: str, time: Column, size
 def windowed_top_n(df: DataFrame, item: str, time: Column, size: str, slide: str, n: int) -> DataFrame:
     """The ``n`` most frequent items per sliding window, ties to the smaller item.
 
-    Counting is a partial aggregate per (window, item); ranking only sees one row
-    per window and item, and Spark applies the rank limit inside each window
-    partition before the final sort.
+    Rows are first counted per item and pane, the longest time span of which all windows are
+    made, with times as plain numbers.  A task so holds one small entry per item and pane, not
+    one per row and overlapping window.  Windows then add up the panes' counts in as many tasks
+    as the rows need.  Ranking only sees one row per window and item, and Spark applies the rank
+    limit inside each window partition before the final sort.
     """
-    counts = (df.groupBy(F.window(time, size, slide).alias("w"), F.col(item))
-              .agg(F.count(F.lit(1)).alias("pv")))
-    rank_w = Window.partitionBy("w").orderBy(F.col("pv").desc(), F.col(item).asc())
+    pane = math.gcd(*(pd.Timedelta(span).value // 1000 for span in (size, slide)))
+    micros = F.unix_micros(time)
+    panes = (df.where(time.isNotNull()).groupBy((micros - F.pmod(micros, F.lit(pane))).alias("pane"), F.col(item))
+             .agg(F.count(F.lit(1)).alias("pv")))
+    counts = (panes.select(F.window(F.timestamp_micros("pane"), size, slide).alias("w"), item, "pv")
+              .select(F.unix_micros("w.start").alias("start"), F.unix_micros("w.end").alias("end"), item, "pv")
+              .repartition(max(parallelism(df.sparkSession), math.ceil(df.count() / ROWS_A_TASK)), "start", "end", item)
+              .groupBy("start", "end", item).agg(F.sum("pv").alias("pv")))
+    rank_w = Window.partitionBy("start", "end").orderBy(F.col("pv").desc(), F.col(item).asc())
     return (counts.withColumn("rank", F.row_number().over(rank_w))
             .where(F.col("rank") <= n)
-            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+            .select(F.timestamp_micros("start").alias("window_start"), F.timestamp_micros("end").alias("window_end"),
                     F.col("rank").cast("int").alias("rank"), item, "pv"))
 
 

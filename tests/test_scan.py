@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from rill.operators import rolling, text
+from rill.operators.aggregates import windowed_top_n
 from rill.operators.joins import control_in_force
 from rill.operators.scan import ordered_scan, running_distinct, running_sum, with_seen
 from rill.plans import sensors_sql, words
@@ -124,3 +127,19 @@ def test_carried_sets_join_after_the_windows(spark):
     carry, rows = plan.index("Join LeftOuter"), plan.index("collect_set(value")
     assert carry < rows and "Window" not in plan[:carry]
     assert [r.levels for r in out.orderBy("seq").collect()] == [list(range(min(i + 1, 7))) for i in range(400)]
+
+
+def test_top_items_of_overlapping_windows(spark):
+    """Windows of 50 minutes every 20 minutes, counted from panes of 10 minutes."""
+    rows = [(i * 97 % 7200, i * i % 5) for i in range(300)] + [(None, 1), (-5, None)]
+    df = spark.createDataFrame(rows, "ts long, item long")
+    out = windowed_top_n(df, "item", F.timestamp_seconds("ts"), "50 minutes", "20 minutes", 2)
+    want = {}
+    for start in range(-3600, 7200, 1200):
+        counts = Counter(item for ts, item in rows if ts is not None and start <= ts < start + 3000)
+        best = sorted(counts.items(), key=lambda c: (-c[1], c[0] is not None, c[0]))[:2]
+        want |= {(start, i): (item, n) for i, (item, n) in enumerate(best, 1)}
+    got = out.selectExpr("unix_seconds(window_start) s", "unix_seconds(window_end) e", "rank", "item", "pv").collect()
+    assert {(r.s, r["rank"]): (r.item, r.pv) for r in got} == want and all(r.e - r.s == 3000 for r in got)
+    # Rows are counted before they are copied to each window that holds them.
+    assert out._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") == 2
