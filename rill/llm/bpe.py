@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rill.llm.textbatch import Texts, chunks, map_batches
+from rill.llm.textbatch import Texts, chunks, kept, map_batches
 from rill.sources.tables import read_table
 
 _SPACE, _LETTER, _NUMBER, _OTHER = range(4)
@@ -35,6 +35,7 @@ _WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x2
 CACHE_SLOTS = 1 << 20
 POOL_IDS = 1 << 23
 BATCH_BYTES = 1 << 25
+MERGED_TOGETHER = 1 << 15
 LONG = 256
 
 
@@ -258,7 +259,10 @@ class Merger:
     def __call__(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """As ``merge_all``; whole tokens and very long pre-tokens go their own way."""
         known = [[self.ranks[p]] if p in self.ranks else merge(p, self.ranks) if len(p) > LONG else None for p in pieces]
-        ids, sizes = self.merge_all([p for p, k in zip(pieces, known) if k is None])
+        rest = [p for p, k in zip(pieces, known) if k is None]
+        # The queue takes about a kilobyte for each pre-token, so it gets a bounded number at once.
+        parts = [self.merge_all(rest[i:i + MERGED_TOGETHER]) for i in range(0, max(len(rest), 1), MERGED_TOGETHER)]
+        ids, sizes = map(np.concatenate, zip(*parts))
         if len(sizes) == len(pieces):
             return ids, sizes
         short = np.array([k is None for k in known])
@@ -342,15 +346,9 @@ class Encoder:
         self.keys[slot], self.begin[slot], self.length[slot] = fresh, new_begin, sizes
 
 
-_encoders: dict[str, Encoder] = {}
-
-
 def encoder(key: str, ranks: dict[bytes, int]) -> Encoder:
     """The worker's encoder for a vocabulary, kept between tasks."""
-    if key not in _encoders:
-        _encoders.clear()
-        _encoders[key] = Encoder(ranks)
-    return _encoders[key]
+    return kept(("encoder", key), lambda: Encoder(ranks))
 
 
 def packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:

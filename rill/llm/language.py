@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rill.llm.bpe import read_ranks
-from rill.llm.textbatch import HashTable, KeySet, Texts, chunks, keep_texts, map_batches, sample_where
+from rill.llm.textbatch import HashTable, KeySet, Texts, chunks, keep_texts, kept, map_batches, sample_where
 from rill.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -144,16 +144,9 @@ def learn(docs: DataFrame, vocabulary: str, texts_per_language: int = 400) -> Mo
     return fit(sample, tokens)
 
 
-_loaded: dict[int, tuple[Pieces, HashTable]] = {}
-
-
 def best_languages(texts: Texts, model: Model) -> tuple[np.ndarray, np.ndarray]:
     """Most likely language of each text, and its share of the total probability."""
-    key = hash(model.chance.tobytes())
-    if key not in _loaded:
-        _loaded.clear()
-        _loaded[key] = Pieces(model.tokens), HashTable(len(model.languages))
-    pieces, known = _loaded[key]
+    pieces, known = kept(("language", hash(model.chance.tobytes())), lambda: (Pieces(model.tokens), HashTable(len(model.languages))))
     names = np.array([*model.languages, UNKNOWN], dtype=object)
     letters = texts.count(_LETTER[texts.data]) > 0
     for i in np.flatnonzero(~letters & (texts.count(texts.data >= 0x80) > 0)).tolist():

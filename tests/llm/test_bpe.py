@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
+import weakref
 
 import numpy as np
 import pytest
 import tiktoken
 
+from rill.llm import bpe, textbatch
 from rill.llm.bpe import decode, encode, merge, read_ranks, round_trip
 from rill.session import materialize
 
@@ -45,3 +48,25 @@ def test_long_pre_token():
 
 def test_empty_table(documents):
     assert encode(documents([]), path("byte_bpe_50k.tiktoken")).count() == 0
+
+
+def test_memory_for_many_new_pre_tokens():
+    """200,000 different words, none a token, are merged within 100 MB, and each as if it came alone."""
+    ranks = {bytes([b]): b for b in range(256)} | {b"12": 256, b"34": 257, b"1234": 258}
+    merger, pieces = bpe.Merger(ranks), [b"%06d" % i for i in range(200_000)]
+    tracemalloc.start()
+    ids, sizes = merger(pieces)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100_000_000
+    ends = sizes.cumsum()
+    for i in range(0, len(pieces), 997):
+        assert ids[ends[i] - sizes[i]:ends[i]].tolist() == bpe.merge(pieces[i], ranks)
+
+
+def test_a_worker_keeps_the_tables_of_one_job():
+    ranks = {bytes([b]): b for b in range(256)} | {b"ab": 256}
+    first = weakref.ref(bpe.encoder("first", ranks))
+    assert bpe.encoder("first", ranks) is first()
+    textbatch.kept("another job", list)
+    assert first() is None
