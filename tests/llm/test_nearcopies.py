@@ -11,6 +11,7 @@ import pytest
 from rill.llm import nearcopies
 from rill.llm.components import components
 from rill.llm.nearcopies import distance, labelled_kmers, linked, near_duplicates, sketches, word_codes
+from rill.session import stored_tables
 
 
 def full(a, b):
@@ -111,6 +112,16 @@ def test_documents_unlike_the_first_of_their_bucket_still_meet(spark):
     assert [tuple(r) for r in links.collect()] == [(3, 2)]
 
 
+def test_a_document_is_one_row_however_many_keys_it_shares(spark):
+    """Six unlike documents with 20 common keys: no stored table has a row for each key."""
+    texts = [(i, " ".join(f"w{i}x{j}" for j in range(20))) for i in range(6)]
+    table = word_codes(spark.createDataFrame(texts, "doc_id long, text string"))
+    with stored_tables() as tables:
+        links = linked(table.selectExpr("doc_id", "explode(sequence(1L, 20L)) key"), table.select("doc_id", "codes"))
+        assert links.count() == 0
+    assert max(t.count() for t in tables) == 6
+
+
 def same_key_classes(spark, texts):
     table = word_codes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
     classes = components(linked(table.selectExpr("doc_id", "7L key"), table.select("doc_id", "codes")))
