@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rill.plans import behavior, live, marketing, payments, queue, sensors, words
 from rill.session import scratch_path
 from rill.sinks.entries import EntryTables
+from rill.streaming import turns
 from rill.streaming.turns import CarriedTable, backfill, ranges
 
 EPOCH = dt.datetime(1970, 1, 1)
@@ -249,3 +250,10 @@ def test_episodes_retention_and_blocked_clicks(spark, tmp_path):
     clean = str(tmp_path / "clean")
     assert rows_of(behavior.click_fraud_blocks(spark, folder, clean)) == [(1, 7, dt.date(1970, 1, 1), 16, 6, 11)]
     assert sorted(r.seq for r in spark.read.parquet(clean).collect()) == [*range(1, 11), 16, 17, 18, 19, 52]
+
+
+def test_a_turn_holds_a_bounded_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(turns, "TURN_ROWS", 100)
+    parts = [part.count() for part in ranges(spark.range(1000), "id", 3)]
+    assert sum(parts) == 1000 and len(parts) == 10 and max(parts) <= 110
+    assert len(ranges(spark.range(90), "id", 3)) == 3
