@@ -158,3 +158,25 @@ def test_every_pair_of_a_run_meets_in_blocks(spark):
     held = spark.createDataFrame(rows, "doc_id long, class_id long, size long, run long, mark binary, blocks int")
     got = [tuple(r) for r in nearcopies.meeting(held).collect()]
     assert sorted(got) == [(a, b) for a in range(30) for b in range(a)]
+
+
+def test_marks_keep_similar_texts():
+    rng = random.Random(21)
+    for _ in range(300):
+        a = [rng.randrange(60) for _ in range(rng.randint(1, 200))]
+        b, edits = list(a), rng.randint(0, 40)
+        for _ in range(edits):
+            at = rng.randrange(len(b) + 1)
+            b[at:at + rng.randint(0, 1)] = [rng.randrange(60)] if rng.random() < 0.7 else []
+        mark = nearcopies.marks([np.array(x, dtype=np.uint16) for x in (a, b)]).view(np.uint64)
+        assert len(nearcopies.maybe_alike(mark, np.array([0]), np.array([1]), np.array([edits])))
+
+
+def test_texts_with_a_long_common_filler_are_not_all_paired(spark):
+    rng = random.Random(22)
+    n = 60
+    bodies = [rng.sample(range(9, 60000), 110) for _ in range(n)]
+    codes = [np.array(body + body[::-1] + [1, 2] * 300, dtype="<u2").tobytes() for body in bodies]
+    docs = spark.createDataFrame([(i, i, bytearray(c)) for i, c in enumerate(codes)], "doc_id long, class_id long, codes binary")
+    held = nearcopies.rare_runs(docs).selectExpr("doc_id", "class_id", "size", "mark", "inline(runs)")
+    assert nearcopies.meeting(held).count() < n
